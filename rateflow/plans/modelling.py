@@ -116,9 +116,13 @@ def fit_effect_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def active_user_means(spark: SparkSession, base_dir: str, min_n: int = 100) -> DataFrame:
     """Plain mean rating of users with at least ``min_n`` training ratings."""
-    st = study_for(spark, base_dir)
+    return publish(active_users(study_for(spark, base_dir), min_n))
+
+
+def active_users(st, min_n: int = 100) -> DataFrame:
+    """Users with at least ``min_n`` training ratings: user_id, n, avg_rating (full precision)."""
     users = st.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
-    return publish(users.where(F.col("n") >= min_n))
+    return users.where(F.col("n") >= min_n)
 
 
 # ---- scoring --------------------------------------------------------------
