@@ -39,6 +39,11 @@ def nearest_sunday(ts: str | Column) -> Column:
     return F.timestamp_seconds(nearest_sunday_seconds(ts))
 
 
+def utc_year(ts: str | Column) -> Column:
+    """Calendar year (UTC) of an epoch-second column, independent of the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(_col(ts) / F.lit(86_400)).cast("int")))
+
+
 def release_year(title: str | Column) -> Column:
     """Release year from the fifth- to second-last characters of a title.
 

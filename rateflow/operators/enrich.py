@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.functions.columns import nearest_sunday, rating_type, release_year
+from rateflow.functions.columns import nearest_sunday, rating_type, release_year, utc_year
 from rateflow.operators.joins import lookup, require_unique
 
 
@@ -25,7 +25,7 @@ def add_features(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "date_rating": F.timestamp_seconds("ts"),
-            "year_rating": F.year(F.timestamp_seconds("ts")),
+            "year_rating": utc_year("ts"),
             "year_release": release_year("title"),
             "rating_type": rating_type("rating"),
             "week": nearest_sunday("ts"),

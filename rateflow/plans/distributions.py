@@ -27,7 +27,7 @@ def histogram_by_width(spark: SparkSession, base_dir: str, w: float = 0.2) -> Da
     return publish(out, ["rating_type", "centre", "lo", "hi", "n"])
 
 
-def _per_item_years(spark: SparkSession, base_dir: str) -> DataFrame:
+def per_item_release_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per rated item with its release year (null when unknown or unreadable)."""
     ratings = read_user_ratings(spark, base_dir)
     catalogue = read_catalogue(spark, base_dir).select("item_id", release_year("title").alias("year_release"))
@@ -37,7 +37,7 @@ def _per_item_years(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def histogram_by_bins(spark: SparkSession, base_dir: str, bins: int = 30, after: int = 1970) -> DataFrame:
     """Release years after ``after`` over all ratings, in ``bins`` bins."""
-    per_item = _per_item_years(spark, base_dir).where(F.col("year_release") > after)
+    per_item = per_item_release_years(spark, base_dir).where(F.col("year_release") > after)
     # Ratings are counted per year first; each year then counts with its weight.
     per_year = per_item.groupBy("year_release").agg(F.sum("c").alias("c"))
     return publish(histogram(per_year, "year_release", bins=bins, weight="c"))
@@ -69,7 +69,7 @@ def effect_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per release year (null one group): quartiles, whiskers and outliers of ratings per item."""
-    per_item = _per_item_years(spark, base_dir)
+    per_item = per_item_release_years(spark, base_dir)
     return publish(box_stats(per_item, "c", ["year_release"]))
 
 

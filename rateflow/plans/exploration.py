@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateflow.functions.columns import nearest_sunday, rating_type, release_year
+from rateflow.functions.columns import nearest_sunday, rating_type, release_year, utc_year
 from rateflow.operators.enrich import add_features, attach_catalogue
 from rateflow.operators.joins import lookup, require_unique
 from rateflow.operators.ranking import global_position, top_n_with_ties
@@ -113,7 +113,7 @@ def ratings_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def ratings_by_rating_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rating volume per UTC calendar year of the rating."""
     ratings = read_user_ratings(spark, base_dir)
-    return ratings.groupBy(F.year(F.timestamp_seconds("ts")).alias("year_rating")).agg(
+    return ratings.groupBy(utc_year("ts").alias("year_rating")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -259,7 +259,7 @@ def count_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def earliest_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first rating year and the first readable release year among rated items."""
     ratings, catalogue = _tables(spark, base_dir)
-    first_rating = ratings.agg(F.year(F.timestamp_seconds(F.min("ts"))).alias("year"))
+    first_rating = ratings.agg(F.min("ts").alias("t")).select(utc_year("t").alias("year"))
     rated = ratings.select("item_id").distinct()
     first_release = lookup(rated, _items(catalogue), "item_id", "inner").agg(F.min("year_release").alias("year"))
     return first_rating.select(F.lit("year_rating").alias("name"), F.col("year").cast("int").alias("year")).unionByName(

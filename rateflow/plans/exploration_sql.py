@@ -170,3 +170,10 @@ FROM user_ratings WHERE item_id NOT IN (SELECT item_id FROM catalogue) GROUP BY
 
 UNRATED_ITEMS = """SELECT item_id, title, genres FROM catalogue
 WHERE item_id NOT IN (SELECT item_id FROM user_ratings)"""
+
+ITEM_RUNNING_COUNTS = """SELECT item_id, CAST(count(*) AS BIGINT) AS n, round(avg(rating), 6) AS avg_rating
+FROM user_ratings GROUP BY item_id"""
+
+USER_RUNNING_ACTIVITY = """SELECT user_id, CAST(count(*) AS BIGINT) AS n, round(avg(rating), 6) AS avg_rating,
+  min(ts) AS first_ts, max(ts) AS last_ts
+FROM user_ratings GROUP BY user_id"""

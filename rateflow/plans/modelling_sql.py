@@ -258,3 +258,16 @@ FROM ranked r LEFT JOIN catalogue c ON r.item_id = c.item_id WHERE position <= 1
 
 EXTREME_ITEMS_RAW = _extremes_sql("b_i")
 EXTREME_ITEMS_REGULARIZED = _extremes_sql("b_i5")
+
+FIT_EFFECT_MODEL = (
+    SPLITS
+    + """SELECT 'mu' AS term, CAST(NULL AS BIGINT) AS item_id, CAST(NULL AS BIGINT) AS user_id,
+  CAST(NULL AS TIMESTAMPTZ) AS week, CAST(NULL AS VARCHAR) AS genres, round(mu, 6) AS effect,
+  (SELECT CAST(count(*) AS BIGINT) FROM train) AS n FROM mu
+UNION ALL SELECT 'item', item_id, NULL, NULL, NULL, round(b_i, 6), n FROM bi
+UNION ALL SELECT 'user', NULL, user_id, NULL, NULL, round(b_u, 6), n FROM bu
+UNION ALL SELECT 'week', NULL, NULL, week, NULL, round(b_t, 6), n FROM bt
+UNION ALL SELECT 'genre', NULL, NULL, NULL, genres, round(b_g, 6), n FROM bg
+UNION ALL SELECT 'item_reg', item_id, NULL, NULL, NULL, round(b_i25, 6), n FROM bi
+UNION ALL SELECT 'user_reg', NULL, user_id, NULL, NULL, round(b_u5, 6), n FROM bu"""
+)
