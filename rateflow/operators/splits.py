@@ -28,25 +28,45 @@ PREFIX_STEP = 4
 RANKED_GROUP_ROWS = 2_000_000
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], max_local_values: int = 100_000) -> list[float]:
     """Exact quantiles with linear interpolation between order statistics.
 
-    Counts rows per distinct value (map-side combined), accumulates those
-    counts in value order and reads off the two order statistics around each
-    position ``(N - 1) * p``.  Only the distinct values are ever sorted.
+    Counts rows per distinct value (map-side combined).  A rating scale has
+    few distinct values, so that count table is a small cut-point table read
+    on the driver; past ``max_local_values`` distinct values the counts are
+    accumulated in value order on the cluster instead.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("c"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("c"))
+    local = counts.limit(max_local_values + 1).collect()
+    if len(local) <= max_local_values:
+        values = sorted((r[column], r["c"]) for r in local)
+        total = sum(c for _, c in values)
+        if not total:
+            return [None] * len(probs)
+
+        def at(i: int) -> float:
+            seen = 0
+            for v, c in values:
+                seen += c
+                if seen > i:
+                    return v
+            return values[-1][0]
+
+        out = []
+        for p in probs:
+            h = (total - 1) * p
+            lo = int(h // 1)
+            a, b = at(lo), at(min(lo + 1, total - 1))
+            out.append(a + (h - lo) * (b - a) if h > lo else a)
+        return out
     w = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.withColumn("cum", F.sum("c").over(w))
     total = cum.agg(F.max("cum")).first()[0]
-    if not total:
-        return [None] * len(probs)
     positions = []
     for p in probs:
         h = (total - 1) * p
         lo = int(h // 1)
-        hi = min(lo + 1, total - 1)
-        positions.append((lo, hi, h - lo))
+        positions.append((lo, min(lo + 1, total - 1), h - lo))
     needed = sorted({i for lo, hi, _ in positions for i in (lo, hi)})
     row = cum.agg(
         *[F.min(F.when(F.col("cum") > F.lit(i), F.col(column))).alias(f"v{i}") for i in needed]
@@ -67,21 +87,26 @@ def stratum_of(rating: Column, q: Sequence[float]) -> Column:
     return (terms[0] + terms[1] + terms[2]).cast("int")
 
 
-def _locate_cut(rows: DataFrame, need: dict[int, int], prefixes: dict[int, str], plen: int) -> dict:
-    """For each stratum, the next-longer prefix holding its ``need``-th row."""
+def _prefix_counts(rows: DataFrame, prefixes: dict[int, str], plen: int) -> DataFrame:
+    """Rows per stratum and hash prefix of length ``plen``, within each stratum's current prefix."""
     in_scope = None
     for s, p in prefixes.items():
         c = (F.col("stratum") == F.lit(s)) & F.col("_h").startswith(p)
         in_scope = c if in_scope is None else in_scope | c
-    need_col = F.create_map(*[x for s, k in need.items() for x in (F.lit(s), F.lit(k))])
-    counts = (
+    return (
         rows.where(in_scope)
         .groupBy("stratum", F.substring("_h", 1, plen).alias("b"))
-        .agg(F.count("*").alias("c"))
+        .agg(F.count(F.lit(1)).alias("c"))
     )
+
+
+def _locate_cut(counts: DataFrame, need: dict[int, int]) -> dict:
+    """For each stratum, the prefix bucket holding its ``need``-th row: (prefix, rows to take, bucket rows)."""
+    need_col = F.create_map(*[x for s, k in need.items() for x in (F.lit(s), F.lit(k))])
     w = Window.partitionBy("stratum").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
-        counts.withColumn("end", F.sum("c").over(w))
+        counts.where(F.col("stratum").isin(*need.keys()))
+        .withColumn("end", F.sum("c").over(w))
         .withColumn("need", need_col[F.col("stratum")])
         .where(F.col("end") >= F.col("need"))
         .groupBy("stratum")
@@ -125,12 +150,17 @@ def stratified_split(
     """Label every row with its rating stratum and whether it is sampled.
 
     ``df`` needs user_id, item_id, rating and ts; all its columns are kept and
-    ``stratum`` (int) and ``sampled`` (boolean) are added.  Pass a
-    materialized input: the labels are computed in a few passes over it.
+    ``stratum`` (int) and ``sampled`` (boolean) are added.  The input is read
+    twice (quantiles, then hashing into a checkpoint); later passes read the
+    checkpoint.
     """
     q = exact_quantiles(df, "rating", [0.0, 0.25, 0.5, 0.75])
-    rows = df.withColumns({"stratum": stratum_of(F.col("rating"), q), "_h": split_hash(salt)})
-    sizes = {r["stratum"]: r["n"] for r in rows.groupBy("stratum").agg(F.count("*").alias("n")).collect()}
+    # The hash is computed once; every later pass reads the stored rows.
+    rows = df.withColumns({"stratum": stratum_of(F.col("rating"), q), "_h": split_hash(salt)}).checkpoint(eager=True)
+    # First level: rows per stratum and 4-hex-digit prefix (at most 4 x 65536
+    # rows), kept for the stratum sizes and the first cut.
+    first = _prefix_counts(rows, {s: "" for s in range(4)}, PREFIX_STEP).persist()
+    sizes = {r["stratum"]: r["n"] for r in first.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
 
     # Per stratum: prefix P of the cut, rows m to take among the c rows under P.
     cuts = {s: ("", (n + d - 1) // d, n) for s, n in sizes.items()}
@@ -140,8 +170,9 @@ def stratified_split(
         if not open_:
             break
         plen += PREFIX_STEP
-        found = _locate_cut(rows, {s: v[1] for s, v in open_.items()}, {s: v[0] for s, v in open_.items()}, plen)
-        cuts.update(found)
+        counts = first if plen == PREFIX_STEP else _prefix_counts(rows, {s: v[0] for s, v in open_.items()}, plen)
+        cuts.update(_locate_cut(counts, {s: v[1] for s, v in open_.items()}))
+    first.unpersist()
 
     below = None
     boundary = None
@@ -195,7 +226,7 @@ def holdout_with_repair(df: DataFrame, salt: str = "1:holdout", d: int = 10) ->
     'item' or 'both'; null otherwise).  One output row per input row.
     """
     cols = df.columns
-    s = stratified_split(df, salt, d)
+    s = stratified_split(df, salt, d).checkpoint(eager=True)
     kept = s.where(~F.col("sampled"))
     drawn = membership_flags(s.where(F.col("sampled")), kept)
     ok = F.col("user_seen") & F.col("item_seen")
@@ -212,7 +243,7 @@ def holdout_with_repair(df: DataFrame, salt: str = "1:holdout", d: int = 10) ->
 def tuning_split(dev: DataFrame, salt: str = "1:tune", d: int = 5) -> DataFrame:
     """Label dev rows 'train', 'test' or 'dropped' (sampled with an unseen user or item)."""
     cols = dev.columns
-    s = stratified_split(dev, salt, d)
+    s = stratified_split(dev, salt, d).checkpoint(eager=True)
     train = s.where(~F.col("sampled"))
     drawn = membership_flags(s.where(F.col("sampled")), train)
     ok = F.col("user_seen") & F.col("item_seen")

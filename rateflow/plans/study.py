@@ -28,7 +28,7 @@ from rateflow.operators.effects import Term, effect_sums, global_mean, shrink
 from rateflow.operators.enrich import attach_catalogue
 from rateflow.operators.joins import BROADCAST_ROW_LIMIT, lookup
 from rateflow.operators.splits import holdout_with_repair, tuning_split
-from rateflow.session import checkpoint, write_table
+from rateflow.session import checkpoint, spread, write_table
 from rateflow.sources.tables import read_catalogue, read_user_ratings
 
 HOLDOUT_SALT = "1:holdout"
@@ -69,16 +69,15 @@ class RatingStudy:
         return cls(spark, read_user_ratings(spark, base_dir), read_catalogue(spark, base_dir))
 
     # ---- splits -------------------------------------------------------
-    @cached_property
-    def enriched(self) -> DataFrame:
-        """Ratings with title and genres (null when the item is unknown)."""
-        return attach_catalogue(self.ratings, self.catalogue)
-
     @cached_property
     def holdout(self) -> DataFrame:
-        """Every rating labelled 'dev' or 'validation', with the repair reason."""
-        labelled = holdout_with_repair(self.enriched, HOLDOUT_SALT, HOLDOUT_D)
-        return write_table(labelled, self.spark, "holdout")
+        """Every rating labelled 'dev' or 'validation', with the repair reason.
+
+        The split runs on the four rating columns only; title and genres are
+        attached once, on the way to the written table.
+        """
+        labelled = holdout_with_repair(spread(self.ratings), HOLDOUT_SALT, HOLDOUT_D)
+        return write_table(attach_catalogue(labelled, self.catalogue), self.spark, "holdout")
 
     @cached_property
     def dev(self) -> DataFrame:
@@ -91,8 +90,9 @@ class RatingStudy:
     @cached_property
     def tuning(self) -> DataFrame:
         """Dev rows labelled 'train', 'test' or 'dropped'."""
-        labelled = tuning_split(self.dev.drop("split", "reason"), TUNING_SALT, TUNING_D)
-        return write_table(labelled, self.spark, "tuning")
+        rows = self.dev.select("user_id", "item_id", "rating", "ts")
+        labelled = tuning_split(rows, TUNING_SALT, TUNING_D)
+        return write_table(attach_catalogue(labelled, self.catalogue, check=False), self.spark, "tuning")
 
     @cached_property
     def train(self) -> DataFrame:
