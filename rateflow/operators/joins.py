@@ -1,8 +1,13 @@
 """Key lookups with a checked broadcast.
 
-A lookup table (catalogue, effect table) is broadcast only when its row
-count is below a limit; beyond it the join shuffles on the key and adaptive
-execution splits skewed partitions, so a hot item never lands in one task.
+A lookup table is broadcast only when its size is known to be small: either
+the caller has counted it (``broadcast=True`` after :func:`small_enough`, as
+the model does once per fitted term), or Spark measures it.  Without a hint
+the planner broadcasts a scan whose file size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans a
+shuffle join as a broadcast once the lookup side's actual shuffle size is
+known.  Beyond that the join shuffles on the key and adaptive execution
+splits skewed partitions, so a hot item never lands in one task.
 """
 
 from __future__ import annotations
@@ -28,17 +33,15 @@ def lookup(
     on: Sequence[str] | str,
     how: str = "left",
     null_safe: Sequence[str] = (),
-    limit: int = BROADCAST_ROW_LIMIT,
     broadcast: bool | None = None,
 ) -> DataFrame:
     """Join ``right`` onto ``left`` by the named key columns.
 
-    Keys listed in ``null_safe`` match null to null.  ``broadcast`` forces the
-    choice; by default it follows :func:`small_enough`.
+    Keys listed in ``null_safe`` match null to null.  ``broadcast=True`` ships
+    ``right`` to every task (pass it only for a counted table); ``None`` leaves
+    the choice to Spark's measured sizes; ``False`` never hints.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if broadcast is None:
-        broadcast = small_enough(right, limit)
     if broadcast:
         right = F.broadcast(right)
     if not null_safe:

@@ -15,9 +15,10 @@ from rateflow.plans.distributions import per_item_release_years
 from rateflow.plans.output import publish
 from rateflow.sources.tables import read_user_ratings
 
-# Relative standard deviation of the distinct-count sketches; 2% error is
-# about four standard deviations.
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketches (precision 15,
+# 32768 registers); the allowed 2% is 2.5 standard deviations, and below a
+# few thousand keys the sketch counts almost exactly.
+DISTINCT_RSD = 0.008
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]

@@ -1,7 +1,7 @@
 """Distribution jobs: histograms, box-plot statistics and the weekly trend.
 
-The reference inspects these as charts; here each is a table a chart (or a
-test) can read, computed with aggregations on the cluster.
+Each is a table that a chart (or a test) can read, computed with
+aggregations on the cluster rather than by a plotting library.
 """
 
 from __future__ import annotations

@@ -60,3 +60,9 @@ UNION ALL SELECT 'unknown_item', CAST(count(*) AS BIGINT) FROM user_ratings
   WHERE item_id NOT IN (SELECT item_id FROM catalogue)
 UNION ALL SELECT 'off_scale', CAST(count(*) AS BIGINT) FROM user_ratings
   WHERE rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)"""
+
+RATING_LINE_COUNTS = (
+    "WITH " + _RATING_FIELDS
+    + """\nSELECT (SELECT CAST(count(*) AS BIGINT) FROM rv) AS valid,
+  (SELECT CAST(count(*) AS BIGINT) FROM rating_lines) - (SELECT CAST(count(*) AS BIGINT) FROM rv) AS invalid"""
+)
