@@ -18,13 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.session import checkpoint
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (a total order)."""
     ordered = df.orderBy(*order)
     marked = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     # Fix the partitioning and ids before counting, so both passes agree.
-    marked = marked.checkpoint(eager=True)
+    marked = marked.transform(checkpoint)
     counts = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_start", F.coalesce(F.sum("_c").over(w), F.lit(0))).drop("_c")

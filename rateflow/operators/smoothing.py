@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.session import checkpoint
+
 # Bucket count over the x range for the neighbour range join.
 RANGE_BUCKETS = 64
 
@@ -34,7 +36,7 @@ def loess(points: DataFrame, x: str, y: str, span: float = 0.75, z: float = 1.96
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     # Points are ordered once to index them; the series is one row per x value.
     pts = pts.withColumn("i", F.row_number().over(Window.orderBy("x")))
-    pts = pts.checkpoint(eager=True)
+    pts = pts.transform(checkpoint)
     stats = pts.agg(F.count(F.lit(1)).alias("N"), F.min("x").alias("xmin"), F.max("x").alias("xmax"))
     stats = stats.withColumn("q", F.greatest(F.floor(F.lit(span) * F.col("N")), F.lit(1)).cast("int"))
     stats = F.broadcast(stats)

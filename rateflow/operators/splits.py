@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.session import checkpoint
+
 from rateflow.functions.columns import split_hash
 from rateflow.operators.joins import lookup
 
@@ -127,7 +129,7 @@ def _rank_identical(group: DataFrame) -> DataFrame:
     """
     fixed = group.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    ).checkpoint(eager=True)
+    ).transform(checkpoint)
     per_part = fixed.groupBy("stratum", "_pid").agg(F.count("*").alias("c"))
     w = Window.partitionBy("stratum").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_start", F.coalesce(F.sum("c").over(w), F.lit(0))).drop("c")
@@ -156,7 +158,7 @@ def stratified_split(
     """
     q = exact_quantiles(df, "rating", [0.0, 0.25, 0.5, 0.75])
     # The hash is computed once; every later pass reads the stored rows.
-    rows = df.withColumns({"stratum": stratum_of(F.col("rating"), q), "_h": split_hash(salt)}).checkpoint(eager=True)
+    rows = df.withColumns({"stratum": stratum_of(F.col("rating"), q), "_h": split_hash(salt)}).transform(checkpoint)
     # First level: rows per stratum and 4-hex-digit prefix (at most 4 x 65536
     # rows), kept for the stratum sizes and the first cut.
     first = _prefix_counts(rows, {s: "" for s in range(4)}, PREFIX_STEP).persist()
@@ -226,7 +228,7 @@ def holdout_with_repair(df: DataFrame, salt: str = "1:holdout", d: int = 10) ->
     'item' or 'both'; null otherwise).  One output row per input row.
     """
     cols = df.columns
-    s = stratified_split(df, salt, d).checkpoint(eager=True)
+    s = stratified_split(df, salt, d).transform(checkpoint)
     kept = s.where(~F.col("sampled"))
     drawn = membership_flags(s.where(F.col("sampled")), kept)
     ok = F.col("user_seen") & F.col("item_seen")
@@ -243,7 +245,7 @@ def holdout_with_repair(df: DataFrame, salt: str = "1:holdout", d: int = 10) ->
 def tuning_split(dev: DataFrame, salt: str = "1:tune", d: int = 5) -> DataFrame:
     """Label dev rows 'train', 'test' or 'dropped' (sampled with an unseen user or item)."""
     cols = dev.columns
-    s = stratified_split(dev, salt, d).checkpoint(eager=True)
+    s = stratified_split(dev, salt, d).transform(checkpoint)
     train = s.where(~F.col("sampled"))
     drawn = membership_flags(s.where(F.col("sampled")), train)
     ok = F.col("user_seen") & F.col("item_seen")
