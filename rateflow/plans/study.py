@@ -110,7 +110,7 @@ class RatingStudy:
     @cached_property
     def model(self) -> DataFrame:
         """All fitted terms as one table (term, key columns, effect, n)."""
-        return write_table(self._fit_model(), self.spark, "model")
+        return write_table(self._fit_model(), self.spark, "model", partition_by="term")
 
     def _fit_model(self) -> DataFrame:
         mu = F.lit(self.mu)
@@ -195,13 +195,26 @@ class RatingStudy:
         )
 
     def attach(self, df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
-        """Attach terms ``(name, column)`` to ``df`` by key lookups."""
-        out = df
+        """Attach terms ``(name, column)`` to ``df``: one lookup per key column.
+
+        Terms sharing a key (item, regularized item, ...) are read from the
+        model table in one pass and attached with a single join.
+        """
+        by_key: dict[str, list[tuple[str, str]]] = {}
         for name, column in spec:
-            t = self.term(name, column)
-            out = lookup(
-                out, t.table, t.key, "left", null_safe=[t.key] if t.null_safe else (), broadcast=self.broadcastable(name)
-            )
+            by_key.setdefault(self.term(name, column).key, []).append((name, column))
+        out = df
+        for key, terms in by_key.items():
+            names = [n for n, _ in terms]
+            rows = self.model.where(F.col("term").isin(*names))
+            if len(terms) == 1:
+                table = rows.select(key, F.col("effect").alias(terms[0][1]))
+            else:
+                table = rows.groupBy(key).agg(
+                    *[F.max(F.when(F.col("term") == n, F.col("effect"))).alias(c) for n, c in terms]
+                )
+            small = all(self.broadcastable(n) for n in names)
+            out = lookup(out, table, key, "left", null_safe=[key] if key == "genres" else (), broadcast=small)
         return out
 
 

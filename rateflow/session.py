@@ -59,15 +59,22 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, spark: SparkSession, name: str, path: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write ``df`` as parquet and return a DataFrame reading it back.
 
     The returned frame has no lineage beyond the files, so later stages and
-    retried tasks read the stored rows instead of recomputing them.
+    retried tasks read the stored rows instead of recomputing them.  With
+    ``partition_by`` a filter on that column reads only its folders.
     """
     target = path or table_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
+    back = spark.read.parquet(target)
+    return back.select(*df.columns) if partition_by else back
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
