@@ -43,8 +43,10 @@ def rating_checks(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_rows")
     )
     distinct_pairs = ratings.select("user_id", "item_id").distinct().agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    unknown = lookup(ratings.select("item_id"), catalogue.select("item_id").distinct(), "item_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("unknown_item")
+    # Counted per item first, so the catalogue meets an item-sized table.
+    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
+    unknown = lookup(per_item, catalogue.select("item_id").distinct(), "item_id", "left_anti").agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("unknown_item")
     )
     row = totals.crossJoin(distinct_rows).crossJoin(distinct_pairs).crossJoin(unknown)
     return row.selectExpr(

@@ -207,15 +207,30 @@ def weekly_mean_rating(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def genre_combo_intervals(spark: SparkSession, base_dir: str, min_n: int = 1000, z: float = 2.0) -> DataFrame:
-    """Mean rating +- z standard errors per whole genre string with at least ``min_n`` ratings."""
+    """Mean rating +- z standard errors per whole genre string with at least ``min_n`` ratings.
+
+    Ratings are reduced per item to (count, mean, sum of squared deviations)
+    and those item moments are pooled per genre string, so no rating row
+    meets the catalogue; the pooled variance is exact.
+    """
     ratings, catalogue = _tables(spark, base_dir)
-    rows = attach_catalogue(ratings.select("item_id", "rating"), catalogue)
-    stats = rows.groupBy("genres").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg"), F.stddev_samp("rating").alias("sd")
+    per_item = ratings.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"),
+        (F.var_pop("rating") * F.count(F.lit(1))).alias("m2"),
+    )
+    items = lookup(per_item, _items(catalogue).select("item_id", "genres"), "item_id", "left")
+    means = items.groupBy("genres").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("avg")
     ).where(F.col("n") >= min_n)
-    stats = stats.withColumn("se", F.col("sd") / F.sqrt(F.col("n").cast("double"))).withColumns(
-        {"lo": F.col("avg") - F.lit(z) * F.col("se"), "hi": F.col("avg") + F.lit(z) * F.col("se")}
+    pooled = lookup(items, means.select("genres", F.col("avg").alias("g_avg")), "genres", "inner",
+                    null_safe=["genres"])
+    spread = pooled.groupBy("genres").agg(
+        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("m") - F.col("g_avg"), 2)).alias("ss")
     )
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("ss") / (F.col("n") - F.lit(1))))
+    stats = lookup(means, spread, "genres", "inner", null_safe=["genres"]).withColumn(
+        "se", sd / F.sqrt(F.col("n").cast("double"))
+    ).withColumns({"lo": F.col("avg") - F.lit(z) * F.col("se"), "hi": F.col("avg") + F.lit(z) * F.col("se")})
     # Genre strings are bounded by the catalogue; the qualifying groups are few.
     w = Window.orderBy(F.col("avg").asc(), F.col("genres").asc_nulls_last())
     return publish(
