@@ -18,7 +18,7 @@ from rateflow.operators.joins import lookup, require_unique
 from rateflow.operators.parsing import parse_catalogue_lines as parse_catalogue
 from rateflow.operators.parsing import parse_rating_lines as parse_ratings
 from rateflow.operators.quality import catalogue_problems, rating_checks
-from rateflow.session import storage_root, table_path, write_table
+from rateflow.session import durable_root, table_path, write_table
 from rateflow.sources.tables import read_catalogue, read_lines, read_user_ratings
 
 
@@ -67,7 +67,7 @@ def ingest_raw_delivery(
     )
     enriched = write_table(enriched, spark, "delivery_enriched")
 
-    target = history or f"{storage_root(spark)}/rating_history"
+    target = history or f"{durable_root(spark)}/rating_history"
     tag = delivery or _delivery_id(base_dir)
     (
         enriched.select("user_id", "item_id", "rating", "ts", F.lit(tag).alias("delivery"))

@@ -54,6 +54,17 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """A folder that outlives this application: the configured checkpoint folder itself.
+
+    Spark checkpoints go to a per-application subfolder, but stream state and
+    appended histories must be found again by the next application.  Falls
+    back to :func:`storage_root` when only the running context names a folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else storage_root(spark)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one written table, unique to this run."""
     return f"{storage_root(spark)}/tables/{name}-{uuid.uuid4().hex}"

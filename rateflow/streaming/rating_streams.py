@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rateflow import schemas
 from rateflow.functions.columns import nearest_sunday
 from rateflow.operators.parsing import parse_rating_lines
-from rateflow.session import storage_root
+from rateflow.session import durable_root
 from rateflow.sources.tables import table_location
 
 # Half a week, the offset from a rounded week's start to its Sunday.
@@ -39,7 +39,7 @@ WEEK_START_OFFSET = "6 days 12 hours"
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder for one stream job over one source: its checkpoint and sink live here."""
     key = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/streams/{name}-{key}"
+    return f"{durable_root(spark)}/streams/{name}-{key}"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
