@@ -30,7 +30,40 @@ PREFIX_STEP = 4
 RANKED_GROUP_ROWS = 2_000_000
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], max_local_values: int = 100_000) -> list[float]:
+# Distinct rating values read on the driver to interpolate quantiles.
+MAX_LOCAL_VALUES = 100_000
+
+
+def interpolate_quantiles(value_counts: Sequence[tuple[float, int]], probs: Sequence[float]) -> list[float]:
+    """Quantiles, interpolating linearly between order statistics, from (value, count) pairs."""
+    values = sorted(value_counts)
+    total = sum(c for _, c in values)
+    if not total:
+        return [None] * len(probs)
+    ends = []
+    seen = 0
+    for v, c in values:
+        seen += c
+        ends.append((seen, v))
+
+    def at(i: int) -> float:
+        for end, v in ends:
+            if end > i:
+                return v
+        return ends[-1][1]
+
+    out = []
+    for p in probs:
+        h = (total - 1) * p
+        lo = int(h // 1)
+        a, b = at(lo), at(min(lo + 1, total - 1))
+        out.append(a + (h - lo) * (b - a) if h > lo else a)
+    return out
+
+
+def exact_quantiles(
+    df: DataFrame, column: str, probs: Sequence[float], max_local_values: int = MAX_LOCAL_VALUES
+) -> list[float]:
     """Exact quantiles with linear interpolation between order statistics.
 
     Counts rows per distinct value (map-side combined).  A rating scale has
@@ -41,26 +74,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], max_loca
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("c"))
     local = counts.limit(max_local_values + 1).collect()
     if len(local) <= max_local_values:
-        values = sorted((r[column], r["c"]) for r in local)
-        total = sum(c for _, c in values)
-        if not total:
-            return [None] * len(probs)
-
-        def at(i: int) -> float:
-            seen = 0
-            for v, c in values:
-                seen += c
-                if seen > i:
-                    return v
-            return values[-1][0]
-
-        out = []
-        for p in probs:
-            h = (total - 1) * p
-            lo = int(h // 1)
-            a, b = at(lo), at(min(lo + 1, total - 1))
-            out.append(a + (h - lo) * (b - a) if h > lo else a)
-        return out
+        return interpolate_quantiles([(r[column], r["c"]) for r in local], probs)
     w = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.withColumn("cum", F.sum("c").over(w))
     total = cum.agg(F.max("cum")).first()[0]
@@ -152,17 +166,35 @@ def stratified_split(
     """Label every row with its rating stratum and whether it is sampled.
 
     ``df`` needs user_id, item_id, rating and ts; all its columns are kept and
-    ``stratum`` (int) and ``sampled`` (boolean) are added.  The input is read
-    twice (quantiles, then hashing into a checkpoint); later passes read the
-    checkpoint.
+    ``stratum`` (int) and ``sampled`` (boolean) are added.  The input is
+    scanned once, hashed into a checkpoint; the prefix counts (which also
+    yield the quantiles) and the labels read that checkpoint.
     """
-    q = exact_quantiles(df, "rating", [0.0, 0.25, 0.5, 0.75])
-    # The hash is computed once; every later pass reads the stored rows.
-    rows = df.withColumns({"stratum": stratum_of(F.col("rating"), q), "_h": split_hash(salt)}).transform(checkpoint)
-    # First level: rows per stratum and 4-hex-digit prefix (at most 4 x 65536
-    # rows), kept for the stratum sizes and the first cut.
-    first = _prefix_counts(rows, {s: "" for s in range(4)}, PREFIX_STEP).persist()
+    # The hash is computed once into a checkpoint; every later pass reads it.
+    hashed = df.withColumn("_h", split_hash(salt)).transform(checkpoint)
+    # One pass counts rows per rating value and 4-hex-digit hash prefix.  The
+    # quantiles come from its per-value totals, and regrouping it by stratum
+    # gives the stratum sizes and the first cut (at most 4 x 65536 rows).
+    by_value = (
+        hashed.groupBy("rating", F.substring("_h", 1, PREFIX_STEP).alias("b"))
+        .agg(F.count(F.lit(1)).alias("c"))
+        .persist()
+    )
+    totals = by_value.where(F.col("rating").isNotNull()).groupBy("rating").agg(F.sum("c").alias("c"))
+    local = totals.limit(MAX_LOCAL_VALUES + 1).collect()
+    probs = [0.0, 0.25, 0.5, 0.75]
+    if len(local) <= MAX_LOCAL_VALUES:
+        q = interpolate_quantiles([(r["rating"], r["c"]) for r in local], probs)
+    else:
+        q = exact_quantiles(df, "rating", probs)
+    rows = hashed.withColumn("stratum", stratum_of(F.col("rating"), q))
+    first = (
+        by_value.groupBy(stratum_of(F.col("rating"), q).alias("stratum"), "b")
+        .agg(F.sum("c").alias("c"))
+        .persist()
+    )
     sizes = {r["stratum"]: r["n"] for r in first.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
+    by_value.unpersist()
 
     # Per stratum: prefix P of the cut, rows m to take among the c rows under P.
     cuts = {s: ("", (n + d - 1) // d, n) for s, n in sizes.items()}
