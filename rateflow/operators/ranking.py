@@ -61,3 +61,24 @@ def arg_min(df: DataFrame, label: str, score: str, position: str) -> DataFrame:
     return df.where(F.col(score).isNotNull()).agg(
         F.min_by(F.col(label), F.struct(F.col(score), F.col(position))).alias(label)
     )
+
+
+def running_total(df: DataFrame, order: str, value: str, name: str = "cum") -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows up to this one in ``order`` (ascending, unique).
+
+    A range-partitioned sort, a running sum within each partition and the
+    totals of earlier partitions as offsets: no task sees more than its own
+    range of the input.
+    """
+    ordered = df.repartitionByRange(order).sortWithinPartitions(order)
+    marked = ordered.withColumn("_pid", F.spark_partition_id()).transform(checkpoint)
+    totals = marked.groupBy("_pid").agg(F.sum(value).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_start", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
+    within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per partition: always small enough to broadcast.
+    return (
+        marked.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_start") + F.sum(value).over(within))
+        .drop("_pid", "_start")
+    )

@@ -23,6 +23,7 @@ from rateflow.session import checkpoint
 
 from rateflow.functions.columns import split_hash
 from rateflow.operators.joins import lookup
+from rateflow.operators.ranking import running_total
 
 HASH_CHARS = 32
 PREFIX_STEP = 4
@@ -75,8 +76,7 @@ def exact_quantiles(
     local = counts.limit(max_local_values + 1).collect()
     if len(local) <= max_local_values:
         return interpolate_quantiles([(r[column], r["c"]) for r in local], probs)
-    w = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("c").over(w))
+    cum = running_total(counts, column, "c")
     total = cum.agg(F.max("cum")).first()[0]
     positions = []
     for p in probs:

@@ -80,6 +80,8 @@ def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 4, 10)], "rating double")
     assert exact_quantiles(df, "rating", [0.25, 0.5, 0.75]) == [1.75, 3.0, 5.5]
     assert exact_quantiles(df, "rating", [0.25, 0.5, 0.75], max_local_values=1) == [1.75, 3.0, 5.5]
+    many = df.sparkSession.range(0, 2001).selectExpr("cast(id as double) as rating").repartition(6)
+    assert exact_quantiles(many, "rating", [0.0, 0.3, 1.0], max_local_values=10) == [0.0, 600.0, 2000.0]
 
 
 def test_holdout_and_tuning_laws(spark):
