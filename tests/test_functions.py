@@ -61,3 +61,10 @@ def test_tag_split_of_empty_and_null(spark):
     df = spark.createDataFrame([("",), (None,)], "genres string")
     tags = [r[0] for r in df.select(F.explode_outer(F.split("genres", r"\|"))).collect()]
     assert sorted(tags, key=lambda x: (x is None, x)) == ["", None]
+
+
+def test_numeric_grid_is_exact_and_inclusive(spark):
+    from rateflow.functions.columns import numeric_grid
+
+    got = spark.range(1).select(numeric_grid(0.0, 10.0, 0.25).alias("g")).first().g
+    assert len(got) == 41 and got[0] == 0.0 and got[-1] == 10.0 and got[10] == 2.5

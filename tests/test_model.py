@@ -120,3 +120,17 @@ def test_best_is_smallest_rounded_then_smallest_lambda(spark):
     df = spark.createDataFrame([(0.0, 1.0000001), (1.0, 1.0000002), (2.0, 1.1)], "lam double, rmse double")
     best = [r.lam for r in mark_best(df).collect() if r.is_best]
     assert best == [0.0]
+
+
+def test_fit_effect_and_attach_terms(frames):
+    from rateflow.operators.effects import Term, attach_terms, fit_effect
+
+    train, test = frames
+    items = fit_effect(train, "item_id", F.col("rating") - F.lit(3.5), lam=0.0, name="b_i")
+    got = {r.item_id: r for r in items.collect()}
+    assert {k: r.b_i for k, r in got.items()} == pytest.approx({10: 1.0, 20: -0.75, 30: -1.5})
+    assert {k: r.n for k, r in got.items()} == {10: 3, 20: 2, 30: 1}
+    genres = train.sparkSession.createDataFrame([(None, 0.5), ("A", -0.5)], "g string, b_g double")
+    rows = test.withColumn("g", F.lit(None).cast("string"))
+    out = attach_terms(rows, [Term("item_id", "b_i", items), Term("g", "b_g", genres, null_safe=True)])
+    assert all(r.b_g == 0.5 for r in out.collect())
