@@ -22,3 +22,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_aggregation_is_partial_before_shuffle(spark, sf001):
     plan = _plan(exploration.most_rated_items(spark, sf001))
     assert "partial_count" in plan
+
+
+def test_split_never_ranks_the_whole_table_in_one_task(spark, sf001):
+    plan = _plan(modelling.stratified_split(spark, sf001))
+    assert "SinglePartition" not in plan
+    # The only window ranks the rows that share the cut's hash prefix.
+    window_input = plan.split("Window [row_number()")[1]
+    assert "Filter" in window_input
