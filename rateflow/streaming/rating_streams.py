@@ -36,10 +36,16 @@ HALF_WEEK = "3 days 12 hours"
 WEEK_START_OFFSET = "6 days 12 hours"
 
 
+# Layout version of the stream state and sinks.  A restart must find state
+# written by the same query shape; bump this when a stream's aggregation or
+# sink columns change, so the changed query starts from a fresh checkpoint.
+STATE_VERSION = 1
+
+
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder for one stream job over one source: its checkpoint and sink live here."""
     key = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{durable_root(spark)}/streams/{name}-{key}"
+    return f"{durable_root(spark)}/streams/v{STATE_VERSION}/{name}-{key}"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
