@@ -30,13 +30,21 @@ ENRICHED_COLUMNS = [
 DEFAULT_PATTERNS = ["Drama", "Comedy", "Thriller", "Romance"]
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_user_ratings(spark, base_dir), read_catalogue(spark, base_dir)
+    """The rating log and the catalogue; the catalogue's ids are checked once per application."""
+    catalogue = read_catalogue(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    if key not in _CHECKED:
+        require_unique(catalogue, "item_id", "catalogue")
+        _CHECKED.add(key)
+    return read_user_ratings(spark, base_dir), catalogue
 
 
 def _items(catalogue: DataFrame) -> DataFrame:
-    """Catalogue with its release year; checked for repeated ids."""
-    require_unique(catalogue, "item_id", "catalogue")
+    """Catalogue with its release year (ids already checked by :func:`_tables`)."""
     return catalogue.withColumn("year_release", release_year("title"))
 
 
@@ -49,7 +57,7 @@ def _per_item(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 def enriched_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating with catalogue title and genres and the derived features, written as a table."""
     ratings, catalogue = _tables(spark, base_dir)
-    enriched = add_features(attach_catalogue(ratings, catalogue)).select(*ENRICHED_COLUMNS)
+    enriched = add_features(attach_catalogue(ratings, catalogue, check=False)).select(*ENRICHED_COLUMNS)
     return write_table(enriched, spark, "enriched_ratings")
 
 
