@@ -25,7 +25,7 @@ from rateflow.sources.tables import read_catalogue, read_lines, read_user_rating
 def parse_rating_lines(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Typed ratings from the valid rating lines; invalid lines go to the quarantine table."""
     parsed = parse_ratings(read_lines(spark, base_dir, "rating_lines"))
-    parsed.invalid.write.mode("overwrite").parquet(quarantine or table_path(spark, "rating_lines_quarantine"))
+    parsed.invalid.write.parquet(quarantine or table_path(spark, "rating_lines_quarantine"))
     return parsed.valid
 
 
@@ -37,7 +37,7 @@ def rating_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_catalogue_lines(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Catalogue rows cut into exactly three fields; invalid lines go to the quarantine table."""
     parsed = parse_catalogue(read_lines(spark, base_dir, "catalogue_lines"))
-    parsed.invalid.write.mode("overwrite").parquet(quarantine or table_path(spark, "catalogue_lines_quarantine"))
+    parsed.invalid.write.parquet(quarantine or table_path(spark, "catalogue_lines_quarantine"))
     return parsed.valid
 
 
@@ -51,14 +51,15 @@ def ingest_raw_delivery(
     """Enriched typed ratings of one delivery; also appended to the rating history.
 
     The history is partitioned by ``delivery``; dynamic partition overwrite
-    makes a rerun replace that delivery's rows, so nothing is lost or doubled.
+    makes a rerun replace only that delivery's own folder (written by an
+    earlier run of this job), so nothing is lost or doubled.
     """
     rating_lines = read_lines(spark, base_dir, "rating_lines")
     catalogue_lines = read_lines(spark, base_dir, "catalogue_lines")
     ratings = parse_ratings(rating_lines)
     items = parse_catalogue(catalogue_lines)
-    ratings.invalid.write.mode("overwrite").parquet(table_path(spark, "delivery_rating_quarantine"))
-    items.invalid.write.mode("overwrite").parquet(table_path(spark, "delivery_catalogue_quarantine"))
+    ratings.invalid.write.parquet(table_path(spark, "delivery_rating_quarantine"))
+    items.invalid.write.parquet(table_path(spark, "delivery_catalogue_quarantine"))
 
     catalogue = items.valid.select("item_id", "title", "genres").distinct()
     require_unique(catalogue, "item_id", "delivery catalogue")

@@ -80,7 +80,8 @@ def write_table(
     ``partition_by`` a filter on that column reads only its folders.
     """
     target = path or table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    # A fresh folder per table: never replaces existing files.
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)

@@ -40,6 +40,4 @@ def read_items_file(spark: SparkSession, path: str) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write rows as ``::``-delimited text lines (the delivery format)."""
-    df.select(F.concat_ws("::", *[F.col(c).cast("string") for c in columns]).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    df.select(F.concat_ws("::", *[F.col(c).cast("string") for c in columns]).alias("value")).write.text(path)

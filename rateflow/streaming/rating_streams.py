@@ -71,6 +71,8 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
 
 
 def _batch_writer(target: str) -> Callable[[DataFrame, int], None]:
+    """Write a micro-batch to its own folder; a replay of the batch rewrites only that folder."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
