@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import nearest_sunday, rating_type, release_year, utc_year
 from rateflow.operators.enrich import add_features, attach_catalogue
-from rateflow.operators.joins import lookup, require_unique
+from rateflow.operators.joins import lookup, require_unique, small_enough
 from rateflow.operators.ranking import global_position, top_n_with_ties
 from rateflow.plans.output import publish
 from rateflow.session import write_table
@@ -333,9 +333,16 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_item_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rated item ids missing from the catalogue, with rows, users and time span."""
+    """Rated item ids missing from the catalogue, with rows, users and time span.
+
+    Orphan ids are found at item level (rated ids against catalogue ids);
+    only their ratings are then picked out, with a broadcast when the
+    orphan id set is counted small.
+    """
     ratings, catalogue = _tables(spark, base_dir)
-    orphans = lookup(ratings, catalogue.select("item_id"), "item_id", "left_anti")
+    rated = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
+    orphan_ids = lookup(rated, catalogue.select("item_id"), "item_id", "left_anti").select("item_id")
+    orphans = lookup(ratings, orphan_ids, "item_id", "left_semi", broadcast=small_enough(orphan_ids))
     return orphans.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("n_users"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
