@@ -19,11 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateflow.session import checkpoint
-
 from rateflow.functions.columns import split_hash
 from rateflow.operators.joins import lookup
 from rateflow.operators.ranking import running_total
+from rateflow.session import checkpoint
 
 HASH_CHARS = 32
 PREFIX_STEP = 4
@@ -239,7 +238,8 @@ def membership_flags(sampled: DataFrame, pool: DataFrame) -> DataFrame:
     """Add ``user_seen`` and ``item_seen``: does the row's user / item occur in ``pool``?
 
     The key sets are distinct projections (partial aggregation absorbs hot
-    keys); the item set is broadcast when small, the user set shuffled.
+    keys).  Spark picks the join from their measured sizes: a broadcast when
+    a key set is small, otherwise a shuffle join with skewed partitions split.
     """
     users = pool.select("user_id").distinct().withColumn("user_seen", F.lit(True))
     items = pool.select("item_id").distinct().withColumn("item_seen", F.lit(True))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from rateflow.operators.boxplot import boxplot_stats
 from rateflow.operators.histograms import histogram
