@@ -93,6 +93,13 @@ def exact_quantiles(
     return out
 
 
+def stratum_of_value(rating: float | None, q: Sequence[float]) -> int:
+    """The stratum of one rating value; the same rule as :func:`stratum_of`."""
+    if rating is None:
+        return 0
+    return sum(1 for qi in q[1:4] if rating > qi and qi > q[0])
+
+
 def stratum_of(rating: Column, q: Sequence[float]) -> Column:
     """How many of q1, q2, q3 satisfy ``rating > q`` and ``q > q0``."""
     q0 = q[0]
@@ -179,21 +186,23 @@ def stratified_split(
         .agg(F.count(F.lit(1)).alias("c"))
         .persist()
     )
-    totals = by_value.where(F.col("rating").isNotNull()).groupBy("rating").agg(F.sum("c").alias("c"))
-    local = totals.limit(MAX_LOCAL_VALUES + 1).collect()
+    totals = by_value.groupBy("rating").agg(F.sum("c").alias("c"))
+    local = totals.limit(MAX_LOCAL_VALUES + 2).collect()
     probs = [0.0, 0.25, 0.5, 0.75]
+    sizes: dict[int, int] | None = None
     if len(local) <= MAX_LOCAL_VALUES:
-        q = interpolate_quantiles([(r["rating"], r["c"]) for r in local], probs)
+        q = interpolate_quantiles([(r["rating"], r["c"]) for r in local if r["rating"] is not None], probs)
+        # A stratum depends on the rating alone, so the sizes follow from the totals.
+        sizes = {}
+        for r in local:
+            key = stratum_of_value(r["rating"], q)
+            sizes[key] = sizes.get(key, 0) + r["c"]
     else:
         q = exact_quantiles(df, "rating", probs)
     rows = hashed.withColumn("stratum", stratum_of(F.col("rating"), q))
-    first = (
-        by_value.groupBy(stratum_of(F.col("rating"), q).alias("stratum"), "b")
-        .agg(F.sum("c").alias("c"))
-        .persist()
-    )
-    sizes = {r["stratum"]: r["n"] for r in first.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
-    by_value.unpersist()
+    first = by_value.groupBy(stratum_of(F.col("rating"), q).alias("stratum"), "b").agg(F.sum("c").alias("c"))
+    if sizes is None:
+        sizes = {r["stratum"]: r["n"] for r in first.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
 
     # Per stratum: prefix P of the cut, rows m to take among the c rows under P.
     cuts = {s: ("", (n + d - 1) // d, n) for s, n in sizes.items()}
@@ -205,7 +214,7 @@ def stratified_split(
         plen += PREFIX_STEP
         counts = first if plen == PREFIX_STEP else _prefix_counts(rows, {s: v[0] for s, v in open_.items()}, plen)
         cuts.update(_locate_cut(counts, {s: v[1] for s, v in open_.items()}))
-    first.unpersist()
+    by_value.unpersist()
 
     below = None
     boundary = None
