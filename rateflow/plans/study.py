@@ -90,10 +90,11 @@ class RatingStudy:
     @cached_property
     def tuning(self) -> DataFrame:
         """Dev rows labelled 'train', 'test' or 'dropped'."""
-        # Title and genres ride along: the split shuffles only small counts and
-        # the sampled rows, cheaper than joining every dev row to the catalogue again.
-        labelled = tuning_split(self.dev.drop("split", "reason"), TUNING_SALT, TUNING_D)
-        return write_table(labelled, self.spark, "tuning")
+        # The split runs on the four narrow rating columns (its checkpoints stay
+        # small); title and genres are looked up once on the way out.
+        rows = self.dev.select("user_id", "item_id", "rating", "ts")
+        labelled = tuning_split(rows, TUNING_SALT, TUNING_D)
+        return write_table(attach_catalogue(labelled, self.catalogue, check=False), self.spark, "tuning")
 
     @cached_property
     def train(self) -> DataFrame:
