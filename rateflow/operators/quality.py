@@ -39,16 +39,22 @@ def rating_checks(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~on_scale("rating")).alias("off_scale"),
     )
-    distinct_rows = ratings.select("user_id", "item_id", "rating", "ts").distinct().agg(
-        F.count(F.lit(1)).alias("distinct_rows")
+    # One shuffle by (user, item) serves both distinct counts: rows equal in
+    # all four columns share a pair, so both groupings run partition-locally.
+    by_pair = ratings.select("user_id", "item_id", "rating", "ts").repartition("user_id", "item_id")
+    rows_per_pair = (
+        by_pair.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("k"))
+    )
+    distinct = rows_per_pair.agg(
+        F.sum("k").alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_pairs")
     )
-    distinct_pairs = ratings.select("user_id", "item_id").distinct().agg(F.count(F.lit(1)).alias("distinct_pairs"))
     # Counted per item first, so the catalogue meets an item-sized table.
     per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
     unknown = lookup(per_item, catalogue.select("item_id").distinct(), "item_id", "left_anti").agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("unknown_item")
     )
-    row = totals.crossJoin(distinct_rows).crossJoin(distinct_pairs).crossJoin(unknown)
+    row = totals.crossJoin(distinct).crossJoin(unknown)
     return row.selectExpr(
         "stack(5, 'rows', rows, 'repeated_rows', rows - distinct_rows, "
         "'repeated_user_item', rows - distinct_pairs, 'unknown_item', unknown_item, 'off_scale', off_scale) "
