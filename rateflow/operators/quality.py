@@ -39,11 +39,10 @@ def rating_checks(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~on_scale("rating")).alias("off_scale"),
     )
-    # One shuffle by (user, item) serves both distinct counts: rows equal in
-    # all four columns share a pair, so both groupings run partition-locally.
-    by_pair = ratings.select("user_id", "item_id", "rating", "ts").repartition("user_id", "item_id")
+    # Distinct rows first (map-side combining collapses repeated copies, however
+    # many), then pairs from those distinct rows; one chain yields both counts.
     rows_per_pair = (
-        by_pair.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias("c"))
+        ratings.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias("c"))
         .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("k"))
     )
     distinct = rows_per_pair.agg(
