@@ -91,13 +91,46 @@ def run_to_end(stream: DataFrame, folder: str, handler, output_mode: str = "appe
     query.awaitTermination()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the value columns from the highest batch that emitted it."""
-    rows = spark.read.parquet(path)
+    """Per key, the value columns from the highest batch that emitted it.
+
+    When the sink has been compacted (see :func:`compact_sink`), reading starts
+    from the newest snapshot and only the batches after it.
+    """
+    rows = spark.read.parquet(path).select(*keys, *values, "batch")
+    snapshots = f"{path}_snapshots"
+    if _exists(spark, snapshots):
+        snap = spark.read.parquet(snapshots)
+        upto = snap.agg(F.max("upto")).first()[0]
+        newest = snap.where(F.col("upto") == upto).select(*keys, *values, F.col("upto").alias("batch"))
+        rows = rows.where(F.col("batch") > upto).unionByName(newest)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_sink(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> None:
+    """Fold the committed batches of a running aggregate into one snapshot.
+
+    Writes the current row per key to ``<path>_snapshots/upto=<last batch>``;
+    later reads start there, so their cost no longer grows with the number of
+    batches.  Batch folders are left in place: removing them is a retention
+    decision for whoever runs the stream.
+    """
+    upto = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    if upto is None:
+        return
+    target = f"{path}_snapshots/upto={upto}"
+    if _exists(spark, target):
+        return
+    latest_per_key(spark, path, keys, values).write.parquet(target)
+
+
 # ---- typed ingest ------------------------------------------------------------
 def ingest_rating_line_stream(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> None:
     """Parse rating lines as they arrive; valid rows and quarantined lines, each exactly once."""

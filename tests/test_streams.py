@@ -69,3 +69,21 @@ def test_watermark_closes_weeks_and_drops_late_rows(spark, scratch):
     closed = {r.week.timestamp() if hasattr(r.week, "timestamp") else r.week: (r.rating, r.n) for r in rows}
     assert (3.0, 2) in closed.values()
     assert all(n <= 2 for _, n in closed.values())
+
+
+def test_compacted_sink_reads_the_same(spark, scratch):
+    from rateflow.streaming.rating_streams import compact_sink
+
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "agg")
+    schema = "user_id long, item_id long, rating double, ts long"
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")]
+    _write(spark, [(1, 10, 4.0, 1000), (2, 11, 2.0, 2000)], schema, src, "a")
+    running_aggregate(spark, src, out, ["item_id"], aggs)
+    _write(spark, [(3, 10, 5.0, 3000)], schema, src, "b")
+    running_aggregate(spark, src, out, ["item_id"], aggs)
+    compact_sink(spark, f"{out}/sink", ["item_id"], ["n", "s"])
+    compact_sink(spark, f"{out}/sink", ["item_id"], ["n", "s"])  # nothing new: a no-op
+    _write(spark, [(4, 11, 1.0, 4000), (5, 12, 3.0, 5000)], schema, src, "c")
+    running_aggregate(spark, src, out, ["item_id"], aggs)
+    cur = {r.item_id: (r.n, r.s) for r in latest_per_key(spark, f"{out}/sink", ["item_id"], ["n", "s"]).collect()}
+    assert cur == {10: (2, 9.0), 11: (2, 3.0), 12: (1, 3.0)}
