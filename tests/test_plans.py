@@ -30,3 +30,9 @@ def test_split_never_ranks_the_whole_table_in_one_task(spark, sf001):
     # The only window ranks the rows that share the cut's hash prefix.
     window_input = plan.split("Window [row_number()")[1]
     assert "Filter" in window_input
+
+
+def test_leaderboard_attaches_each_key_once(spark, sf001):
+    # Seven terms share four keys (item, user, week, genre): one join per key.
+    plan = _plan(modelling.model_leaderboard(spark, sf001))
+    assert plan.count("BroadcastHashJoin") + plan.count("SortMergeJoin") == 4
