@@ -154,7 +154,7 @@ def _counted(docs: DataFrame, schema: str, values) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text", 16_000_000):
+            for part in chunks(batch, "text"):
                 key, n = np.unique(values(*utf8(part.column("text"))), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -240,7 +240,7 @@ def score(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT_WORDS)
         model, known, worth = shared.value
         scorer = Scorer(ByteModel(**model))
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", 1_000_000):
                 data, at = utf8(part.column("text"))
                 h, first = words(data, at)
                 place = np.searchsorted(known[:-1], h)
