@@ -79,13 +79,13 @@ def split_fixed(text: str | Column, sep_regex: str, n: int, index: int) -> Colum
 
 def trim_blanks(text: str | Column) -> Column:
     """Remove spaces and tabs around a field."""
-    return F.regexp_replace(_col(text), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(text), r"\A[ \t]+|[ \t]+\z", "")
 
 
 def digits_to_long(text: str | Column) -> Column:
     """A non-empty ASCII digit string that fits a signed 64-bit integer, else null."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def numeric_grid(start: float, stop: float, step: float) -> Column:

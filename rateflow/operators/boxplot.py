@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.operators.joins import small_enough
-
 WHISKER_IQR = 1.5
 
 
@@ -49,8 +47,7 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str], approximate: boo
     for k in by:
         term = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         cond = term if cond is None else cond & term
-    # One row per group: broadcast when the groups are counted few, else a shuffle join.
-    joined = df.join(F.broadcast(renamed) if small_enough(quart) else renamed, cond)
+    joined = df.join(renamed, cond)
     whiskers = joined.groupBy(*[F.col(f"_g_{k}") for k in by]).agg(
         F.min(F.when(inside, v)).alias("whisker_lo"),
         F.max(F.when(inside, v)).alias("whisker_hi"),

@@ -1,9 +1,6 @@
-"""Key lookups with a checked broadcast.
+"""Key lookups that leave the join strategy to Spark.
 
-A lookup table is broadcast only when its size is known to be small: either
-the caller has counted it (``broadcast=True`` after :func:`small_enough`, as
-the model does once per fitted term), or Spark measures it.  Without a hint
-the planner broadcasts a scan whose file size is under
+The planner broadcasts a scan whose file size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans a
 shuffle join as a broadcast once the lookup side's actual shuffle size is
 known.  Beyond that the join shuffles on the key and adaptive execution
@@ -17,15 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup table that may be shipped to every executor.  A few
-# narrow columns per row keeps this well under 100 MB.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (stops counting past it)."""
-    return df.limit(limit + 1).count() <= limit
-
 
 def lookup(
     left: DataFrame,
@@ -33,17 +21,12 @@ def lookup(
     on: Sequence[str] | str,
     how: str = "left",
     null_safe: Sequence[str] = (),
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join ``right`` onto ``left`` by the named key columns.
 
-    Keys listed in ``null_safe`` match null to null.  ``broadcast=True`` ships
-    ``right`` to every task (pass it only for a counted table); ``None`` leaves
-    the choice to Spark's measured sizes; ``False`` never hints.
+    Keys listed in ``null_safe`` match null to null.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if broadcast:
-        right = F.broadcast(right)
     if not null_safe:
         return left.join(right, keys, how)
     renamed = {k: f"__rk_{k}" for k in keys}

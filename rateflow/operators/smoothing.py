@@ -67,8 +67,9 @@ def loess(points: DataFrame, x: str, y: str, span: float = 0.75, z: float = 1.96
     members = pts.crossJoin(stats.select("xmin", "xmax")).withColumn("bw", bucket_w).select(
         "x", F.col("y").alias("yj"), F.floor((F.col("x") - F.col("xmin")) / F.col("bw")).cast("long").alias("b")
     )
-    pairs = probes.join(members, "b").where(F.abs(F.col("x") - F.col("x0")) < F.col("h"))
-    u = (F.col("x") - F.col("x0")) / F.col("h")
+    pairs = probes.join(members, "b").where((F.abs(F.col("x") - F.col("x0")) < F.col("h")) | (F.col("x") == F.col("x0")))
+    # In a series of one or two points each stands alone: h is 0 and the fit is the point itself.
+    u = F.when(F.col("h") > 0, (F.col("x") - F.col("x0")) / F.col("h")).otherwise(0.0)
     w = F.pow(F.lit(1.0) - F.pow(F.abs(u), 3), 3)
     pairs = pairs.select("i0", "x0", "y", u.alias("u"), w.alias("w"), "yj")
     m = pairs.groupBy("i0", "x0", "y").agg(

@@ -6,10 +6,11 @@ stratum, and the first ``ceil(n/d)`` of them are sampled.  The result does not
 change with partitioning, row order or a rerun.
 
 Ranking a whole stratum in one window would put a quarter of the data in one
-task.  Instead the cut is located by counting rows per hash prefix (a small
-aggregate with map-side combining), narrowing four hex digits at a time, and
-only the rows sharing the prefix at the cut are ranked.  Everything else is
-labelled by comparing its hash with that prefix, row by row, with no shuffle.
+task.  Instead the last sampled row is located by counting rows per hash
+prefix (a small aggregate with map-side combining), and then, among the rows
+that share its prefix, by counting rows per content.  Every row is labelled by
+comparing its own content with that row's, with no shuffle and no copy of the
+log: the hash is cheap enough to compute again in each pass.
 """
 
 from __future__ import annotations
@@ -22,225 +23,125 @@ from pyspark.sql import functions as F
 from rateflow.functions.columns import split_hash
 from rateflow.operators.joins import lookup
 from rateflow.operators.ranking import running_total
-from rateflow.session import checkpoint
+from rateflow.session import checkpoint, write_table
 
-HASH_CHARS = 32
-PREFIX_STEP = 4
-# A boundary group at most this large is ranked in one window task.
-RANKED_GROUP_ROWS = 2_000_000
+# Hash digits compared in the first and second count: 65,536 prefixes each.
+FIRST_DIGITS = 4
+SECOND_DIGITS = 8
 
+# Rows of a stratum are taken in this order.
+ORDER = ["_h", "user_id", "item_id", "ts", "rating"]
 
-# Distinct rating values read on the driver to interpolate quantiles.
-MAX_LOCAL_VALUES = 100_000
 
-
-def interpolate_quantiles(value_counts: Sequence[tuple[float, int]], probs: Sequence[float]) -> list[float]:
-    """Quantiles, interpolating linearly between order statistics, from (value, count) pairs."""
-    values = sorted(value_counts)
-    total = sum(c for _, c in values)
-    if not total:
-        return [None] * len(probs)
-    ends = []
-    seen = 0
-    for v, c in values:
-        seen += c
-        ends.append((seen, v))
-
-    def at(i: int) -> float:
-        for end, v in ends:
-            if end > i:
-                return v
-        return ends[-1][1]
-
-    out = []
-    for p in probs:
-        h = (total - 1) * p
-        lo = int(h // 1)
-        a, b = at(lo), at(min(lo + 1, total - 1))
-        out.append(a + (h - lo) * (b - a) if h > lo else a)
-    return out
-
-
-def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], max_local_values: int = MAX_LOCAL_VALUES
-) -> list[float]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], weight: str | None = None) -> list[float]:
     """Exact quantiles with linear interpolation between order statistics.
 
-    Counts rows per distinct value (map-side combined).  A rating scale has
-    few distinct values, so that count table is a small cut-point table read
-    on the driver; past ``max_local_values`` distinct values the counts are
-    accumulated in value order on the cluster instead.
+    Rows are counted per distinct value and the counts accumulated in value
+    order on the cluster.  With ``weight`` each row counts that many times.
+    Without values every quantile is None.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("c"))
-    local = counts.limit(max_local_values + 1).collect()
-    if len(local) <= max_local_values:
-        return interpolate_quantiles([(r[column], r["c"]) for r in local], probs)
-    cum = running_total(counts, column, "c")
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    cum = running_total(df.where(F.col(column).isNotNull()).groupBy(column).agg(rows.alias("c")), column, "c")
     total = cum.agg(F.max("cum")).first()[0]
+    if not total:
+        return [None] * len(probs)
     positions = []
     for p in probs:
         h = (total - 1) * p
         lo = int(h // 1)
         positions.append((lo, min(lo + 1, total - 1), h - lo))
     needed = sorted({i for lo, hi, _ in positions for i in (lo, hi)})
-    row = cum.agg(
-        *[F.min(F.when(F.col("cum") > F.lit(i), F.col(column))).alias(f"v{i}") for i in needed]
-    ).first()
-    out = []
-    for lo, hi, frac in positions:
-        a, b = row[f"v{lo}"], row[f"v{hi}"]
-        out.append(a + frac * (b - a) if frac else a)
-    return out
-
-
-def stratum_of_value(rating: float | None, q: Sequence[float]) -> int:
-    """The stratum of one rating value; the same rule as :func:`stratum_of`."""
-    if rating is None:
-        return 0
-    return sum(1 for qi in q[1:4] if rating > qi and qi > q[0])
+    row = cum.agg(*[F.min(F.when(F.col("cum") > F.lit(i), F.col(column))).alias(f"v{i}") for i in needed]).first()
+    return [row[f"v{lo}"] + frac * (row[f"v{hi}"] - row[f"v{lo}"]) if frac else row[f"v{lo}"] for lo, hi, frac in positions]
 
 
 def stratum_of(rating: Column, q: Sequence[float]) -> Column:
-    """How many of q1, q2, q3 satisfy ``rating > q`` and ``q > q0``."""
-    q0 = q[0]
-    terms = [
-        F.when((rating > F.lit(qi)) & F.lit(qi > q0), F.lit(1)).otherwise(F.lit(0)) for qi in q[1:4]
-    ]
-    return (terms[0] + terms[1] + terms[2]).cast("int")
-
-
-def _prefix_counts(rows: DataFrame, prefixes: dict[int, str], plen: int) -> DataFrame:
-    """Rows per stratum and hash prefix of length ``plen``, within each stratum's current prefix."""
-    in_scope = None
-    for s, p in prefixes.items():
-        c = (F.col("stratum") == F.lit(s)) & F.col("_h").startswith(p)
-        in_scope = c if in_scope is None else in_scope | c
-    return (
-        rows.where(in_scope)
-        .groupBy("stratum", F.substring("_h", 1, plen).alias("b"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    """How many of q1, q2, q3 satisfy ``rating > q`` and ``q > q0``; 0 for a null rating."""
+    terms = [F.when(rating > F.lit(qi), 1).otherwise(0) for qi in q[1:4] if qi is not None and qi > q[0]]
+    return sum(terms, F.lit(0)).cast("int")
+
 
+def _locate_cut(counts: DataFrame, key: Column, need: dict[int, int]) -> dict:
+    """The group that holds each stratum's ``need``-th row in order of ``key``: (key, rows to take of it, its rows).
 
-def _locate_cut(counts: DataFrame, need: dict[int, int]) -> dict:
-    """For each stratum, the prefix bucket holding its ``need``-th row: (prefix, rows to take, bucket rows)."""
-    need_col = F.create_map(*[x for s, k in need.items() for x in (F.lit(s), F.lit(k))])
-    w = Window.partitionBy("stratum").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ``counts`` has one row per stratum and group, with the group's rows as c.
+    """
+    so_far = Window.partitionBy("stratum").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = F.create_map(*[F.lit(x) for pair in need.items() for x in pair])[F.col("stratum")]
     located = (
-        counts.where(F.col("stratum").isin(*need.keys()))
-        .withColumn("end", F.sum("c").over(w))
-        .withColumn("need", need_col[F.col("stratum")])
+        counts.select("stratum", key.alias("_key"), "c")
+        .withColumns({"end": F.sum("c").over(so_far), "need": wanted})
         .where(F.col("end") >= F.col("need"))
         .groupBy("stratum")
-        .agg(F.min_by(F.struct("b", "c", "end", "need"), F.col("b")).alias("cut"))
+        .agg(F.min_by(F.struct("_key", "c", "end", "need"), F.col("end")).alias("cut"))
         .collect()
     )
-    return {
-        r["stratum"]: (r["cut"]["b"], r["cut"]["need"] - (r["cut"]["end"] - r["cut"]["c"]), r["cut"]["c"])
-        for r in located
-    }
+    return {r.stratum: (r.cut["_key"], r.cut.need - (r.cut.end - r.cut.c), r.cut.c) for r in located}
+
 
+def _in_groups(cuts: dict, key: Column) -> Column:
+    """Whether a row belongs to the group that its stratum's cut falls in."""
+    return F.coalesce(key == F.create_map(*[F.lit(x) for s, cut in cuts.items() for x in (s, cut[0])])[F.col("stratum")], F.lit(False))
 
-def _rank_identical(group: DataFrame) -> DataFrame:
-    """Index rows of a group whose hashes are all equal, in storage order.
 
-    Equal hashes mean interchangeable rows, so any order is correct; the
-    index comes from per-partition counts, never from one task.
+def _sample_first(alike: DataFrame, m: int) -> DataFrame:
+    """Mark ``m`` rows as sampled; the rows are interchangeable and may be any number.
+
+    They are numbered within their partitions, from where the partitions before end.
     """
-    fixed = group.withColumns(
-        {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    ).transform(checkpoint)
-    per_part = fixed.groupBy("stratum", "_pid").agg(F.count("*").alias("c"))
-    w = Window.partitionBy("stratum").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_start", F.coalesce(F.sum("c").over(w), F.lit(0))).drop("c")
-    return (
-        lookup(fixed, offsets, ["stratum", "_pid"], "inner", broadcast=True)
-        .withColumn(
-            "_rn",
-            F.col("_start") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + F.lit(1),
-        )
-        .drop("_pid", "_mid", "_start")
+    fixed = checkpoint(alike.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c")).select(
+        "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start")
     )
+    place = F.col("_start") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    # One row per partition: always small enough to broadcast.
+    return fixed.join(F.broadcast(starts), "_pid").withColumn("sampled", place < m).drop("_pid", "_mid", "_start")
 
 
-def stratified_split(
-    df: DataFrame,
-    salt: str = "1:holdout",
-    d: int = 10,
-    ranked_group_rows: int = RANKED_GROUP_ROWS,
-) -> DataFrame:
+def stratified_split(df: DataFrame, salt: str = "1:holdout", d: int = 10) -> DataFrame:
     """Label every row with its rating stratum and whether it is sampled.
 
     ``df`` needs user_id, item_id, rating and ts; all its columns are kept and
-    ``stratum`` (int) and ``sampled`` (boolean) are added.  The input is
-    scanned once, hashed into a checkpoint; the prefix counts (which also
-    yield the quantiles) and the labels read that checkpoint.
+    ``stratum`` (int) and ``sampled`` (boolean) are added.  Two passes over
+    ``df`` find the cuts; the returned frame is a projection of ``df``.
     """
-    # The hash is computed once into a checkpoint; every later pass reads it.
-    hashed = df.withColumn("_h", split_hash(salt)).transform(checkpoint)
-    # One pass counts rows per rating value and 4-hex-digit hash prefix.  The
-    # quantiles come from its per-value totals, and regrouping it by stratum
-    # gives the stratum sizes and the first cut (at most 4 x 65536 rows).
-    by_value = (
-        hashed.groupBy("rating", F.substring("_h", 1, PREFIX_STEP).alias("b"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .persist()
+    spark = df.sparkSession
+    hashed = df.withColumn("_h", split_hash(salt))
+    # At most 65,536 rows for each rating value.
+    by_value = write_table(
+        hashed.groupBy("rating", F.substring("_h", 1, FIRST_DIGITS).alias("b")).agg(F.count(F.lit(1)).alias("c")), spark, "split_counts"
     )
-    totals = by_value.groupBy("rating").agg(F.sum("c").alias("c"))
-    local = totals.limit(MAX_LOCAL_VALUES + 2).collect()
-    probs = [0.0, 0.25, 0.5, 0.75]
-    sizes: dict[int, int] | None = None
-    if len(local) <= MAX_LOCAL_VALUES:
-        q = interpolate_quantiles([(r["rating"], r["c"]) for r in local if r["rating"] is not None], probs)
-        # A stratum depends on the rating alone, so the sizes follow from the totals.
-        sizes = {}
-        for r in local:
-            key = stratum_of_value(r["rating"], q)
-            sizes[key] = sizes.get(key, 0) + r["c"]
-    else:
-        q = exact_quantiles(df, "rating", probs)
-    rows = hashed.withColumn("stratum", stratum_of(F.col("rating"), q))
-    first = by_value.groupBy(stratum_of(F.col("rating"), q).alias("stratum"), "b").agg(F.sum("c").alias("c"))
-    if sizes is None:
-        sizes = {r["stratum"]: r["n"] for r in first.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
-
-    # Per stratum: prefix P of the cut, rows m to take among the c rows under P.
-    cuts = {s: ("", (n + d - 1) // d, n) for s, n in sizes.items()}
-    plen = 0
-    while plen < HASH_CHARS:
-        open_ = {s: v for s, v in cuts.items() if 0 < v[1] < v[2] and (plen == 0 or v[2] > ranked_group_rows)}
-        if not open_:
-            break
-        plen += PREFIX_STEP
-        counts = first if plen == PREFIX_STEP else _prefix_counts(rows, {s: v[0] for s, v in open_.items()}, plen)
-        cuts.update(_locate_cut(counts, {s: v[1] for s, v in open_.items()}))
-    by_value.unpersist()
-
-    below = None
-    boundary = None
-    for s, (p, m, c) in cuts.items():
-        head = F.substring("_h", 1, len(p))
-        take = (head <= F.lit(p)) if m >= c else (head < F.lit(p))
-        term = (F.col("stratum") == F.lit(s)) & take
-        below = term if below is None else below | term
-        if 0 < m < c:
-            edge = (F.col("stratum") == F.lit(s)) & F.col("_h").startswith(p)
-            boundary = edge if boundary is None else boundary | edge
-
-    labelled = rows.withColumn("sampled", F.coalesce(below, F.lit(False)) if below is not None else F.lit(False))
-    if boundary is None:
-        return labelled.drop("_h")
-
-    need = F.create_map(*[x for s, (p, m, c) in cuts.items() if 0 < m < c for x in (F.lit(s), F.lit(m))])
-    outside = labelled.where(~boundary)
-    group = rows.where(boundary)
-    if any(len(p) == HASH_CHARS and c > ranked_group_rows for p, m, c in cuts.values() if 0 < m < c):
-        ranked = _rank_identical(group)
-    else:
-        order = Window.partitionBy("stratum").orderBy("_h", "user_id", "item_id", "ts", "rating")
-        ranked = group.withColumn("_rn", F.row_number().over(order))
-    inside = ranked.withColumn("sampled", F.col("_rn") <= need[F.col("stratum")]).drop("_rn")
-    return outside.unionByName(inside).drop("_h")
+    stratum = stratum_of(F.col("rating"), exact_quantiles(by_value, "rating", [0.0, 0.25, 0.5, 0.75], "c"))
+    rows = hashed.withColumn("stratum", stratum)
+    counts = by_value.groupBy(stratum.alias("stratum"), "b").agg(F.sum("c").alias("c"))
+    need = {r.stratum: -(-r.n // d) for r in counts.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
+    if not need:
+        return df.withColumns({"stratum": stratum, "sampled": F.lit(False)})
+    cuts = _locate_cut(counts, F.col("b"), need)
+    # One row in 65,536 is left, by content.
+    edge = write_table(
+        rows.where(_in_groups(cuts, F.substring("_h", 1, FIRST_DIGITS))).groupBy("stratum", *ORDER).agg(F.count(F.lit(1)).alias("c")),
+        spark, "split_edge",
+    )
+    prefix = F.substring("_h", 1, SECOND_DIGITS)
+    counts = edge.groupBy("stratum", prefix.alias("b")).agg(F.sum("c").alias("c"))
+    cuts = _locate_cut(counts, F.col("b"), {s: m for s, (_, m, _) in cuts.items()})
+    cuts = _locate_cut(edge.where(_in_groups(cuts, prefix)), F.struct(*ORDER), {s: m for s, (_, m, _) in cuts.items()})
+
+    content, types = F.struct(*ORDER), dict(hashed.dtypes)
+    sampled, ties = F.lit(False), []
+    for s, (last, m, c) in cuts.items():
+        own = F.col("stratum") == s
+        cut = F.struct(*[F.lit(last[name]).cast(types[name]).alias(name) for name in ORDER])
+        sampled = F.when(own, content <= cut if m == c else content < cut).otherwise(sampled)
+        if m < c:
+            ties.append((own & (content == cut), m))
+    labelled = rows.withColumn("sampled", sampled)
+    out = labelled
+    for alike, m in ties:
+        out = out.where(~alike).unionByName(_sample_first(labelled.where(alike), m))
+    return out.drop("_h")
 
 
 def membership_flags(sampled: DataFrame, pool: DataFrame) -> DataFrame:
@@ -269,7 +170,7 @@ def holdout_with_repair(df: DataFrame, salt: str = "1:holdout", d: int = 10) ->
     'item' or 'both'; null otherwise).  One output row per input row.
     """
     cols = df.columns
-    s = stratified_split(df, salt, d).transform(checkpoint)
+    s = stratified_split(df, salt, d)
     kept = s.where(~F.col("sampled"))
     drawn = membership_flags(s.where(F.col("sampled")), kept)
     ok = F.col("user_seen") & F.col("item_seen")
@@ -286,7 +187,7 @@ def holdout_with_repair(df: DataFrame, salt: str = "1:holdout", d: int = 10) ->
 def tuning_split(dev: DataFrame, salt: str = "1:tune", d: int = 5) -> DataFrame:
     """Label dev rows 'train', 'test' or 'dropped' (sampled with an unseen user or item)."""
     cols = dev.columns
-    s = stratified_split(dev, salt, d).transform(checkpoint)
+    s = stratified_split(dev, salt, d)
     train = s.where(~F.col("sampled"))
     drawn = membership_flags(s.where(F.col("sampled")), train)
     ok = F.col("user_seen") & F.col("item_seen")

@@ -1,8 +1,8 @@
 """Approximate profiling jobs for very large rating logs.
 
 Each runs as a single aggregation with fixed-size partial state per task:
-HyperLogLog++ sketches for distinct counts and Greenwald-Khanna summaries for
-quantiles, merged on the reduce side.  No global sort is needed.
+HyperLogLog sketches for distinct counts, Greenwald-Khanna summaries for
+quantiles and frequent-item sketches for top lists, merged on the reduce side.  No global sort is needed.
 """
 
 from __future__ import annotations
@@ -15,21 +15,22 @@ from rateflow.plans.distributions import per_item_release_years
 from rateflow.plans.output import publish
 from rateflow.sources.tables import read_user_ratings
 
-# Relative standard deviation of the distinct-count sketches (precision 15,
-# 32768 registers); the allowed 2% is 2.5 standard deviations, and below a
-# few thousand keys the sketch counts almost exactly.
-DISTINCT_RSD = 0.008
+# Distinct-count sketches have 2**16 registers: a standard error of 0.4%.
+SKETCH_BITS = 16
+# Items tracked by a top-list sketch, for each item asked for; its counts are
+# off by at most some 3.5 / (100 * k) of all rows.
+TRACKED_PER_ITEM = 100
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
 def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct users and items (HyperLogLog++)."""
+    """Estimated distinct users and items (HyperLogLog)."""
     ratings = read_user_ratings(spark, base_dir)
     return ratings.agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("n_users"),
-        F.approx_count_distinct("item_id", DISTINCT_RSD).cast("long").alias("n_items"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).alias("n_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id", F.lit(SKETCH_BITS))).alias("n_items"),
     )
 
 
@@ -55,12 +56,10 @@ def approx_boxplot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_most_rated_items(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most rated items in one aggregation and a bounded top-k.
+    """The ``k`` most rated items with estimated counts, in one pass with bounded memory.
 
-    Counts are combined map-side per item and the top ``k`` is taken with a
-    per-task bounded heap (``TakeOrderedAndProject``); the counts returned are
-    exact, well inside the error the estimate allows.
+    A frequent-item sketch follows a fixed number of items, however many there are.
     """
+    top = F.expr(f"approx_top_k(item_id, {k}, {k * TRACKED_PER_ITEM})")
     ratings = read_user_ratings(spark, base_dir)
-    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_est"))
-    return counts.orderBy(F.col("n_est").desc(), F.col("item_id").asc()).limit(k)
+    return ratings.agg(top.alias("top")).select(F.inline("top").alias("item_id", "n_est"))

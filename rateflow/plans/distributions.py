@@ -22,8 +22,8 @@ from rateflow.sources.tables import read_catalogue, read_user_ratings
 
 def histogram_by_width(spark: SparkSession, base_dir: str, w: float = 0.2) -> DataFrame:
     """Ratings in bins of width ``w``, per whole or half rating type, sharing one bin range."""
-    ratings = read_user_ratings(spark, base_dir).withColumn("rating_type", rating_type("rating"))
-    out = histogram(ratings, "rating", groups=["rating_type"], width=w)
+    counts = read_user_ratings(spark, base_dir).groupBy("rating").agg(F.count(F.lit(1)).alias("c"))
+    out = histogram(counts.withColumn("rating_type", rating_type("rating")), "rating", groups=["rating_type"], width=w, weight="c")
     return publish(out, ["rating_type", "centre", "lo", "hi", "n"])
 
 

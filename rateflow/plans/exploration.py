@@ -2,9 +2,7 @@
 
 Where a statistic is per item or per genre, ratings are first aggregated per
 ``item_id`` (partial aggregation on the map side) and only that item-sized
-table meets the catalogue, instead of joining every rating.  Ratings are
-joined row by row only where a statistic needs each rating's value next to a
-catalogue attribute (spread per genre string, first rating of an item).
+table meets the catalogue, instead of joining every rating.
 """
 
 from __future__ import annotations
@@ -16,11 +14,11 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import nearest_sunday, rating_type, release_year, utc_year
 from rateflow.operators.enrich import add_features, attach_catalogue
-from rateflow.operators.joins import lookup, require_unique, small_enough
+from rateflow.operators.joins import lookup, require_unique
 from rateflow.operators.ranking import global_position, top_n_with_ties
 from rateflow.plans.output import publish
 from rateflow.session import write_table
-from rateflow.sources.tables import read_catalogue, read_user_ratings
+from rateflow.sources.tables import read_catalogue, read_user_ratings, table_location, table_state
 
 ENRICHED_COLUMNS = [
     "user_id", "item_id", "rating", "ts", "title", "genres",
@@ -30,16 +28,16 @@ ENRICHED_COLUMNS = [
 DEFAULT_PATTERNS = ["Drama", "Comedy", "Thriller", "Romance"]
 
 
-_CHECKED: set[tuple[str, str]] = set()
+_CHECKED: dict[tuple[str, str], tuple] = {}
 
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The rating log and the catalogue; the catalogue's ids are checked once per application."""
+    """The rating log and the catalogue; the catalogue's ids are checked whenever its files have changed."""
     catalogue = read_catalogue(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
-    if key not in _CHECKED:
+    key, state = (spark.sparkContext.applicationId, base_dir.rstrip("/")), table_state(spark, base_dir, "catalogue")
+    if _CHECKED.get(key) != state:
         require_unique(catalogue, "item_id", "catalogue")
-        _CHECKED.add(key)
+        _CHECKED[key] = state
     return read_user_ratings(spark, base_dir), catalogue
 
 
@@ -103,11 +101,8 @@ def items_of_year_sample(spark: SparkSession, base_dir: str, year: int = 1915) -
     """For each item released in ``year``, its first rating row by ts, user_id, rating."""
     ratings, catalogue = _tables(spark, base_dir)
     items = _items(catalogue).where(F.col("year_release") == year)
-    rows = lookup(ratings, items, "item_id", "inner")
-    first = rows.groupBy("item_id").agg(
-        F.min_by(F.struct("title", "genres", "rating"), F.struct("ts", "user_id", "rating")).alias("r")
-    )
-    return first.select("item_id", "r.title", "r.genres", "r.rating")
+    first = ratings.groupBy("item_id").agg(F.min(F.struct("ts", "user_id", "rating")).alias("r"))
+    return lookup(first, items, "item_id", "inner").select("item_id", "title", "genres", "r.rating")
 
 
 def ratings_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,9 +125,7 @@ def most_rated_in_year(spark: SparkSession, base_dir: str, year: int = 1995, n:
     """Items released in ``year`` by rating count; with ``n``, the top n with ties."""
     ratings, catalogue = _tables(spark, base_dir)
     items = _items(catalogue).where(F.col("year_release") == year).select("item_id", "title")
-    counts = lookup(ratings.select("item_id"), items, "item_id", "inner").groupBy("item_id", "title").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    counts = lookup(ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("cnt")), items, "item_id", "inner")
     if n is not None:
         counts = top_n_with_ties(counts, "cnt", n).drop("rank")
     ranked = global_position(counts, [F.col("cnt").desc(), F.col("item_id").asc()])
@@ -248,9 +241,10 @@ def genre_combo_intervals(spark: SparkSession, base_dir: str, min_n: int = 1000,
 
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count, column count and each column's name, position and type for both inputs."""
+    """Row count, column count and each stored column's name, position and type for both inputs."""
     out = None
-    for name, df in (("user_ratings", read_user_ratings(spark, base_dir)), ("catalogue", read_catalogue(spark, base_dir))):
+    for name in ("user_ratings", "catalogue"):
+        df = spark.read.parquet(table_location(base_dir, name))
         fields = F.array(*[
             F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
                      F.lit(f.dataType.simpleString()).alias("type"))
@@ -333,20 +327,16 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_item_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rated item ids missing from the catalogue, with rows, users and time span.
-
-    Orphan ids are found at item level (rated ids against catalogue ids);
-    only their ratings are then picked out, with a broadcast when the
-    orphan id set is counted small.
-    """
+    """Rated item ids missing from the catalogue, with rows, users and time span."""
     ratings, catalogue = _tables(spark, base_dir)
-    rated = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
-    orphan_ids = lookup(rated, catalogue.select("item_id"), "item_id", "left_anti").select("item_id")
-    orphans = lookup(ratings, orphan_ids, "item_id", "left_semi", broadcast=small_enough(orphan_ids))
-    return orphans.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("n_users"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    # Repeats per item and user collapse first, so the users of a hot item are a plain count.
+    pairs = ratings.groupBy("item_id", "user_id").agg(
+        F.count(F.lit(1)).alias("c"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
+    )
+    per_item = pairs.groupBy("item_id").agg(
+        F.sum("c").alias("n"), F.count("user_id").alias("n_users"), F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts")
     )
+    return lookup(per_item, catalogue.select("item_id"), "item_id", "left_anti")
 
 
 def unrated_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ rerun replaces that partition instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.joins import lookup, require_unique
+from rateflow.operators.parsing import Parsed
 from rateflow.operators.parsing import parse_catalogue_lines as parse_catalogue
 from rateflow.operators.parsing import parse_rating_lines as parse_ratings
 from rateflow.operators.quality import catalogue_problems, rating_checks
@@ -22,10 +23,22 @@ from rateflow.session import durable_root, table_path, write_table
 from rateflow.sources.tables import read_catalogue, read_lines, read_user_ratings
 
 
+log = logging.getLogger(__name__)
+
+
+def _quarantine(parsed: Parsed, path: str) -> None:
+    """Write the invalid lines to ``path`` and log how many lines were valid and invalid, and where these are."""
+    seen = Observation()
+    parsed.fields.observe(
+        seen, F.count_if(F.col("problem").isNull()).alias("valid"), F.count_if(F.col("problem").isNotNull()).alias("invalid")
+    ).where("problem is not null").select("line_no", "line", "problem").write.parquet(path)
+    log.info("%d valid lines; %d invalid ones are in %s", seen.get["valid"], seen.get["invalid"], path)
+
+
 def parse_rating_lines(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Typed ratings from the valid rating lines; invalid lines go to the quarantine table."""
     parsed = parse_ratings(read_lines(spark, base_dir, "rating_lines"))
-    parsed.invalid.write.parquet(quarantine or table_path(spark, "rating_lines_quarantine"))
+    _quarantine(parsed, quarantine or table_path(spark, "rating_lines_quarantine"))
     return parsed.valid
 
 
@@ -37,12 +50,15 @@ def rating_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_catalogue_lines(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Catalogue rows cut into exactly three fields; invalid lines go to the quarantine table."""
     parsed = parse_catalogue(read_lines(spark, base_dir, "catalogue_lines"))
-    parsed.invalid.write.parquet(quarantine or table_path(spark, "catalogue_lines_quarantine"))
+    _quarantine(parsed, quarantine or table_path(spark, "catalogue_lines_quarantine"))
     return parsed.valid
 
 
-def _delivery_id(base_dir: str) -> str:
-    return hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:16]
+def _delivery_id(*lines: DataFrame) -> str:
+    """A name made of the delivery's content: the same lines give the same name wherever they arrive."""
+    digest = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))
+    parts = [df.agg(F.count(F.lit(1)), F.coalesce(digest, F.lit(0))).first() for df in lines]
+    return "-".join(f"{n}.{total}" for n, total in parts).replace(".-", ".m")
 
 
 def ingest_raw_delivery(
@@ -50,7 +66,8 @@ def ingest_raw_delivery(
 ) -> DataFrame:
     """Enriched typed ratings of one delivery; also appended to the rating history.
 
-    The history is partitioned by ``delivery``; dynamic partition overwrite
+    The history is partitioned by ``delivery``, by default a name made of the
+    delivery's content, so a new delivery in the same folder adds to it; dynamic partition overwrite
     makes a rerun replace only that delivery's own folder (written by an
     earlier run of this job), so nothing is lost or doubled.
     """
@@ -58,8 +75,8 @@ def ingest_raw_delivery(
     catalogue_lines = read_lines(spark, base_dir, "catalogue_lines")
     ratings = parse_ratings(rating_lines)
     items = parse_catalogue(catalogue_lines)
-    ratings.invalid.write.parquet(table_path(spark, "delivery_rating_quarantine"))
-    items.invalid.write.parquet(table_path(spark, "delivery_catalogue_quarantine"))
+    _quarantine(ratings, table_path(spark, "delivery_rating_quarantine"))
+    _quarantine(items, table_path(spark, "delivery_catalogue_quarantine"))
 
     catalogue = items.valid.select("item_id", "title", "genres").distinct()
     require_unique(catalogue, "item_id", "delivery catalogue")
@@ -69,7 +86,7 @@ def ingest_raw_delivery(
     enriched = write_table(enriched, spark, "delivery_enriched")
 
     target = history or f"{durable_root(spark)}/rating_history"
-    tag = delivery or _delivery_id(base_dir)
+    tag = delivery or _delivery_id(rating_lines, catalogue_lines)
     (
         enriched.select("user_id", "item_id", "rating", "ts", F.lit(tag).alias("delivery"))
         .write.mode("overwrite")

@@ -18,7 +18,7 @@ from rateflow.operators.splits import stratified_split as split_rows
 from rateflow.operators.tuning import mark_best, sweep_item_penalty, sweep_shared_penalty
 from rateflow.plans.output import publish
 from rateflow.plans.study import ITEM_LAMBDA, USER_LAMBDA, study_for
-from rateflow.session import spread, write_table
+from rateflow.session import write_table
 from rateflow.sources.tables import read_user_ratings
 
 RATING_COLS = ["user_id", "item_id", "rating", "ts"]
@@ -30,7 +30,7 @@ SHARED_GRID = [float(i) for i in range(11)]
 # ---- splits -------------------------------------------------------------
 def stratified_split(spark: SparkSession, base_dir: str, salt: str = "1:holdout", d: int = 10) -> DataFrame:
     """Every rating with its rating-quartile stratum and whether the salted hash samples it."""
-    return split_rows(spread(read_user_ratings(spark, base_dir)), salt, d).select(*RATING_COLS, "stratum", "sampled")
+    return split_rows(read_user_ratings(spark, base_dir), salt, d).select(*RATING_COLS, "stratum", "sampled")
 
 
 def holdout_with_repair(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     board = sums.selectExpr(f"stack({len(LEADERBOARD)}, {stack}) as (position, method, rmse)")
     board = board.withColumn("position", F.col("position").cast("int"))
-    return publish(mark_best(board, "rmse", "position"), ["position", "method", "rmse", "is_best"])
+    return publish(mark_best(board, "rmse", "position", digits=None), ["position", "method", "rmse", "is_best"])
 
 
 def sweep_item_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def _extremes(st, effects: DataFrame, k: int) -> DataFrame:
         F.when(F.col("side") == "best", -F.col("b_i")).otherwise(F.col("b_i")), F.col("item_id")
     )
     both = both.withColumn("position", F.row_number().over(w).cast("int"))
-    titled = lookup(both, st.catalogue.select("item_id", "title"), "item_id", "left", broadcast=False)
+    titled = lookup(both, st.catalogue.select("item_id", "title"), "item_id", "left")
     return publish(titled, ["side", "position", "item_id", "title", "b_i", "n"])
 
 

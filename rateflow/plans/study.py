@@ -11,7 +11,7 @@
    the regularized item (2.5 and 5) and user (5) terms, into one model table.
 
 Every later job reads these written tables, so the splits are computed once
-per session and data folder, and effect chains never replay their lineage.
+per session for as long as the input tables stay the same, and effect chains never replay their lineage.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from rateflow.functions.columns import nearest_sunday
 from rateflow.operators.effects import Term, effect_sums, global_mean, shrink
 from rateflow.operators.enrich import attach_catalogue
-from rateflow.operators.joins import BROADCAST_ROW_LIMIT, lookup
+from rateflow.operators.joins import lookup
 from rateflow.operators.splits import holdout_with_repair, tuning_split
-from rateflow.session import checkpoint, spread, write_table
-from rateflow.sources.tables import read_catalogue, read_user_ratings
+from rateflow.session import checkpoint, write_table
+from rateflow.sources.tables import read_catalogue, read_user_ratings, table_state
 
 HOLDOUT_SALT = "1:holdout"
 HOLDOUT_D = 10
@@ -76,7 +76,7 @@ class RatingStudy:
         The split runs on the four rating columns only; title and genres are
         attached once, on the way to the written table.
         """
-        labelled = holdout_with_repair(spread(self.ratings), HOLDOUT_SALT, HOLDOUT_D)
+        labelled = holdout_with_repair(self.ratings, HOLDOUT_SALT, HOLDOUT_D)
         return write_table(attach_catalogue(labelled, self.catalogue), self.spark, "holdout")
 
     @cached_property
@@ -90,8 +90,8 @@ class RatingStudy:
     @cached_property
     def tuning(self) -> DataFrame:
         """Dev rows labelled 'train', 'test' or 'dropped'."""
-        # The split runs on the four narrow rating columns (its checkpoints stay
-        # small); title and genres are looked up once on the way out.
+        # The split runs on the four narrow rating columns; title and genres are
+        # looked up once on the way out.
         rows = self.dev.select("user_id", "item_id", "rating", "ts")
         labelled = tuning_split(rows, TUNING_SALT, TUNING_D)
         return write_table(attach_catalogue(labelled, self.catalogue, check=False), self.spark, "tuning")
@@ -175,20 +175,13 @@ class RatingStudy:
             .unionByName(rows("item_alt", items, "item_id", "b_i_alt"))
         )
 
-    @cached_property
-    def term_sizes(self) -> dict[str, int]:
-        return {r["term"]: r["c"] for r in self.model.groupBy("term").agg(F.count(F.lit(1)).alias("c")).collect()}
-
     def term(self, name: str, column: str) -> Term:
-        """A fitted term as a lookup (key -> ``column``), broadcast when small."""
+        """A fitted term as a lookup (key -> ``column``)."""
         key = {"item": "item_id", "item_reg": "item_id", "item_alt": "item_id", "user": "user_id",
                "user_reg": "user_id", "week": "week", "genre": "genres"}[name]
         table = self.model.where(F.col("term") == name).select(key, F.col("effect").alias(column))
         return Term(key, column, table, null_safe=(key == "genres"))
 
-    def broadcastable(self, name: str) -> bool:
-        return self.term_sizes.get(name, 0) <= BROADCAST_ROW_LIMIT
-
     def effects(self, name: str, column: str, n_column: str = "n") -> DataFrame:
         """A term's rows as ``key, column, n_column``."""
         t = self.term(name, column)
@@ -215,19 +208,19 @@ class RatingStudy:
                 table = rows.groupBy(key).agg(
                     *[F.max(F.when(F.col("term") == n, F.col("effect"))).alias(c) for n, c in terms]
                 )
-            small = all(self.broadcastable(n) for n in names)
-            out = lookup(out, table, key, "left", null_safe=[key] if key == "genres" else (), broadcast=small)
+            out = lookup(out, table, key, "left", null_safe=[key] if key == "genres" else ())
         return out
 
 
-_STUDIES: dict[tuple[str, str], RatingStudy] = {}
+_STUDIES: dict[tuple[str, str], tuple[tuple, RatingStudy]] = {}
 _LOCK = threading.Lock()
 
 
 def study_for(spark: SparkSession, base_dir: str) -> RatingStudy:
-    """The study of one data folder, shared by all jobs of a Spark application."""
+    """The study of one data folder, shared by all jobs of a Spark application until its tables change."""
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    state = table_state(spark, base_dir, "user_ratings", "catalogue")
     with _LOCK:
-        if key not in _STUDIES:
-            _STUDIES[key] = RatingStudy.from_tables(spark, base_dir)
-        return _STUDIES[key]
+        if key not in _STUDIES or _STUDIES[key][0] != state:
+            _STUDIES[key] = state, RatingStudy.from_tables(spark, base_dir)
+        return _STUDIES[key][1]

@@ -93,16 +93,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared checkpoint dir (never node-local)."""
     storage_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    A large input already has many more file splits than cores and passes
-    through untouched; a small file with few row groups would otherwise keep
-    most cores idle in every later stage.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

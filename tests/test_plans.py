@@ -24,12 +24,20 @@ def test_aggregation_is_partial_before_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_split_never_ranks_the_whole_table_in_one_task(spark, sf001):
+def test_split_labels_rows_without_moving_them(spark, sf001):
     plan = _plan(modelling.stratified_split(spark, sf001))
-    assert "SinglePartition" not in plan
-    # The only window ranks the rows that share the cut's hash prefix.
-    window_input = plan.split("Window [row_number()")[1]
-    assert "Filter" in window_input
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_ratings_are_aggregated_before_joins(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (exploration.items_of_year_sample, exploration.orphan_item_ratings, exploration.ratings_by_release_year):
+            below_join = _plan(job(spark, sf001)).split("SortMergeJoin", 1)[1]
+            assert "partial_" in below_join, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_leaderboard_attaches_each_key_once(spark, sf001):

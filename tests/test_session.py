@@ -2,15 +2,7 @@ import os
 
 import pytest
 
-from rateflow.session import durable_root, spread, storage_root, write_table
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
+from rateflow.session import durable_root, storage_root, write_table
 
 
 def test_write_table_never_replaces_files(spark, scratch):

@@ -54,10 +54,10 @@ def test_split_matches_brute_force(spark):
     assert got == _brute(rows, "1:holdout", 10)
 
 
-def test_split_ignores_partitioning_and_deep_refinement(spark):
+def test_split_ignores_partitioning(spark):
     rows = _rows()
     a = stratified_split(spark.createDataFrame(rows, SCHEMA).repartition(1), "s", 7)
-    b = stratified_split(spark.createDataFrame(rows[::-1], SCHEMA).repartition(13), "s", 7, ranked_group_rows=2)
+    b = stratified_split(spark.createDataFrame(rows[::-1], SCHEMA).repartition(13), "s", 7)
     key = ["user_id", "item_id", "rating", "ts", "stratum", "sampled"]
     assert sorted(a.select(key).collect()) == sorted(b.select(key).collect())
 
@@ -67,7 +67,7 @@ def test_identical_rows_at_the_cut(spark):
     # inside a group of equal hashes.
     rows = [(1, 1, 4.0, 100)] * 500 + [(u, 2, 1.0, u) for u in range(300)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    out = stratified_split(df, "x", 3, ranked_group_rows=10)
+    out = stratified_split(df, "x", 3)
     per = {(r.stratum, r.sampled): r["count"] for r in out.groupBy("stratum", "sampled").count().collect()}
     totals = {}
     for (s, _), c in per.items():
@@ -76,12 +76,22 @@ def test_identical_rows_at_the_cut(spark):
         assert per.get((s, True), 0) == (n + 2) // 3
 
 
+def test_identical_rows_in_several_strata(spark):
+    rows = [(s, s, float(s), 7) for s in (1, 2, 3, 4) for _ in range(400)]
+    out = stratified_split(spark.createDataFrame(rows, SCHEMA).repartition(6), "x", 3)
+    sampled = out.where("sampled").groupBy("rating").count().collect()
+    strata = {r.rating: r.stratum for r in out.select("rating", "stratum").distinct().collect()}
+    assert sum(r["count"] for r in sampled) == sum(-(-400 * list(strata.values()).count(s) // 3) for s in set(strata.values()))
+    mixed = rows + [(u, 9, float(u % 4 + 1), u) for u in range(900)]
+    got = stratified_split(spark.createDataFrame(mixed, SCHEMA).repartition(6), "x", 3).where("sampled").collect()
+    assert sorted(((r.user_id, r.item_id, r.rating, r.ts), r.stratum) for r in got) == _brute(mixed, "x", 3)
+
+
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 4, 10)], "rating double")
     assert exact_quantiles(df, "rating", [0.25, 0.5, 0.75]) == [1.75, 3.0, 5.5]
-    assert exact_quantiles(df, "rating", [0.25, 0.5, 0.75], max_local_values=1) == [1.75, 3.0, 5.5]
     many = df.sparkSession.range(0, 2001).selectExpr("cast(id as double) as rating").repartition(6)
-    assert exact_quantiles(many, "rating", [0.0, 0.3, 1.0], max_local_values=10) == [0.0, 600.0, 2000.0]
+    assert exact_quantiles(many, "rating", [0.0, 0.3, 1.0]) == [0.0, 600.0, 2000.0]
 
 
 def test_holdout_and_tuning_laws(spark):
