@@ -67,3 +67,9 @@ def test_loess_matches_numpy(spark):
         r = got[x0]
         assert r.fit == pytest.approx(beta[0], abs=1e-9)
         assert r.lo <= r.fit <= r.hi
+
+
+def test_trend_of_one_or_two_points_is_the_points(spark):
+    for points in ([(1.0, 3.0)], [(1.0, 3.0), (2.0, 4.0)]):
+        rows = loess(spark.createDataFrame(points, "x double, y double"), "x", "y").collect()
+        assert sorted((r.x, r.fit, r.lo, r.hi) for r in rows) == [(x, y, y, y) for x, y in points]

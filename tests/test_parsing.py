@@ -73,3 +73,10 @@ def test_catalogue_problems(spark):
         (3, "no_release_year"): "C (2000) ",
         (3, "no_genres"): "C (2000) ",
     }
+
+
+def test_line_ends_and_tabs_are_not_digits(spark):
+    lines = [(1, "7::42::3.5::100\r"), (2, "7::42::3.5::100")]
+    assert [r.line_no for r in parse_rating_lines(spark.createDataFrame(lines, "line_no long, line string")).valid.collect()] == [2]
+    lines = [(1, "\t7::A::B"), (2, " 7 ::A::B"), (3, "7\r::A::B")]
+    assert [r.line_no for r in parse_catalogue_lines(spark.createDataFrame(lines, "line_no long, line string")).valid.collect()] == [2]

@@ -2,6 +2,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rateflow.operators.ranking import arg_min, global_position, top_n_with_ties
+from rateflow.operators.tuning import mark_best
 
 
 def test_top_n_keeps_ties(spark):
@@ -23,3 +24,9 @@ def test_arg_min_first_wins_ties(spark):
     df = spark.createDataFrame([("a", 2.0, 1), ("b", 1.0, 2), ("c", 1.0, 3), ("d", None, 0)],
                                "label string, score double, pos int")
     assert arg_min(df, "label", "score", "pos").first()[0] == "b"
+
+
+def test_best_mark_compares_full_scores_and_skips_nulls(spark):
+    df = spark.createDataFrame([(1, 0.50000002), (2, 0.50000001), (3, None)], "lam int, rmse double")
+    best = lambda d, **kw: [r.lam for r in mark_best(d, **kw).where("is_best").collect()]
+    assert best(df, digits=None) == [2] and best(df) == [1] and best(df.where("lam = 3")) == []
