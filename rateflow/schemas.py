@@ -29,6 +29,20 @@ RAW_LINES = T.StructType(
     ]
 )
 
+RATING_DELIVERIES = T.StructType(
+    [
+        T.StructField("entry_no", T.LongType()),
+        T.StructField("delivery_no", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("ts", T.LongType()),
+    ]
+)
+
+# Stored deliveries: one row per user and item, delivery_no being the partition.
+DELIVERY_STORE = T.StructType([*RATING_DELIVERIES, T.StructField("n_entries", T.LongType())])
+
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
 

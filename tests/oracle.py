@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["user_ratings", "catalogue", "catalogue_lines", "rating_lines"]
+TABLES = ["user_ratings", "catalogue", "catalogue_lines", "rating_lines", "rating_deliveries"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
