@@ -17,7 +17,7 @@ from rateflow.operators.joins import lookup
 from rateflow.operators.splits import stratified_split as split_rows
 from rateflow.operators.tuning import mark_best, sweep_item_penalty, sweep_shared_penalty
 from rateflow.plans.output import publish
-from rateflow.plans.study import ITEM_LAMBDA, USER_LAMBDA, study_for
+from rateflow.plans.study import ITEM_LAMBDA, USER_LAMBDA, RatingStudy, study_for
 from rateflow.session import write_table
 from rateflow.sources.tables import read_user_ratings
 
@@ -201,31 +201,32 @@ def sweep_joint_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- final model ------------------------------------------------------------
+def final_effects(spark: SparkSession, st: RatingStudy) -> tuple[DataFrame, DataFrame]:
+    """Item (2.5) and user (5) effects refitted on dev: (item_id, b_i) and (user_id, b_u)."""
+    if not hasattr(st, "_final_effects"):
+        mu = F.lit(st.mu)
+        dev = st.dev.select("user_id", "item_id", "rating")
+        items = effect_sums(dev, "item_id", F.col("rating") - mu).select("item_id", shrink("s", "n", ITEM_LAMBDA).alias("b_i"))
+        items = write_table(items, spark, "final_item_effect")
+        users = effect_sums(lookup(dev, items, "item_id"), "user_id", F.col("rating") - mu - F.col("b_i"))
+        users = users.select("user_id", shrink("s", "n", USER_LAMBDA).alias("b_u"))
+        st._final_effects = items, write_table(users, spark, "final_user_effect")
+    return st._final_effects
+
+
 def _final_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation rows scored by item (2.5) and user (5) effects refitted on dev.
+    """Validation rows scored by the final effects.
 
     mu, the week and the genre effects stay those fitted on train.
     """
     st = study_for(spark, base_dir)
-    cached = getattr(st, "_final_predictions", None)
-    if cached is not None:
-        return cached
-    mu = F.lit(st.mu)
-    dev = st.dev.select("user_id", "item_id", "rating")
-    items = effect_sums(dev, "item_id", F.col("rating") - mu).select(
-        "item_id", shrink("s", "n", ITEM_LAMBDA).alias("b_i"), "n"
-    )
-    items = write_table(items, spark, "final_item_effect")
-    users = lookup(dev, items.select("item_id", "b_i"), "item_id").groupBy("user_id").agg(
-        F.sum(F.col("rating") - mu - F.col("b_i")).alias("s"), F.count(F.lit(1)).alias("n")
-    ).select("user_id", shrink("s", "n", USER_LAMBDA).alias("b_u"), "n")
-    users = write_table(users, spark, "final_user_effect")
-    rows = st.validation.select(*RATING_COLS, "genres").withColumn("week", nearest_sunday("ts"))
-    rows = lookup(rows, items.select("item_id", "b_i"), "item_id")
-    rows = lookup(rows, users.select("user_id", "b_u"), "user_id")
-    rows = st.attach(rows, [("week", "b_t"), ("genre", "b_g")])
-    scored = rows.select(*RATING_COLS, prediction(st.mu, ["b_i", "b_u", "b_t", "b_g"]).alias("pred"))
-    st._final_predictions = write_table(scored, spark, "final_predictions")
+    if not hasattr(st, "_final_predictions"):
+        items, users = final_effects(spark, st)
+        rows = st.validation.select(*RATING_COLS, "genres").withColumn("week", nearest_sunday("ts"))
+        rows = lookup(lookup(rows, items, "item_id"), users, "user_id")
+        rows = st.attach(rows, [("week", "b_t"), ("genre", "b_g")])
+        scored = rows.select(*RATING_COLS, prediction(st.mu, ["b_i", "b_u", "b_t", "b_g"]).alias("pred"))
+        st._final_predictions = write_table(scored, spark, "final_predictions")
     return st._final_predictions
 
 

@@ -175,7 +175,7 @@ curve AS (
 SELECT lam, round(rmse, 6) AS rmse, row_number() OVER (ORDER BY round(rmse, 6), lam) = 1 AS is_best FROM curve"""
 )
 
-_FINAL = (
+FINAL_MODEL = (
     SPLITS
     + """, fi AS (SELECT item_id, sum(rating - mu) / (count(*) + 2.5) AS b_i FROM dev, mu GROUP BY item_id),
 fu AS (SELECT d.user_id, sum(rating - mu - b_i) / (count(*) + 5) AS b_u FROM dev d JOIN fi USING (item_id), mu
@@ -191,13 +191,13 @@ fp AS (
 )
 
 FINAL_HOLDOUT_RMSE = (
-    _FINAL
+    FINAL_MODEL
     + """SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE pred IS NULL) AS BIGINT) AS n_unscored,
   CASE WHEN count(*) FILTER (WHERE pred IS NULL) = 0 THEN round(sqrt(avg((rating - pred) ^ 2)), 6) END AS rmse
 FROM fp"""
 )
 
-FINAL_MODEL_PREDICTIONS = _FINAL + "SELECT user_id, item_id, rating, ts, round(pred, 6) AS pred FROM fp"
+FINAL_MODEL_PREDICTIONS = FINAL_MODEL + "SELECT user_id, item_id, rating, ts, round(pred, 6) AS pred FROM fp"
 
 PREDICT_RATINGS = (
     SPLITS
