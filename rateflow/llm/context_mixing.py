@@ -2,11 +2,12 @@
 
 Each byte is predicted as eight binary decisions.  For every decision, one
 predictor per context length (one to five bytes) looks up how often either bit
-followed, in one table addressed by hashes.  A logistic mixer adds their
-opinions with weights that are learned online and chosen by how much is known
-about the context; a last table corrects the mixed probability towards what was
-observed.  Both are frozen before scoring, so a text's score depends on nothing
-but the text and the corpus.
+followed.  The counts are a table that grows with the corpus, dealt out by
+context, so every context keeps its own.  A logistic mixer adds the predictors'
+opinions with weights chosen by how much is known about the context; a last
+table corrects the mixed probability towards what was observed.  Both are fitted
+to all training texts and frozen before scoring, so a text's score depends on
+nothing but the text and the corpus.
 
 The model reads a text as lower-case words with one space between them and an
 end mark, the same events that the baseline predicts word by word.
@@ -22,17 +23,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.llm.batches import LOWER, WHITE_SPACE, chunks, mix, per_text, utf8, words
+from rateflow.llm.batches import LOWER, WHITE_SPACE, chunks, per_text, utf8, words
 from rateflow.session import write_table
 
 ORDERS = 5
-SLOT_BITS = 22
+GATES = 4 * (ORDERS + 1)
 END = 0x0A
 
 #: Words whose counts are sent to every task; the counts of rarer ones are joined.
 FREQUENT_WORDS = 300_000
 
+#: The same for the grams of the texts to be scored.
+FREQUENT_GRAMS = 2_000_000
+
 _LOG10 = float(np.log(10))
+_SYMBOL = np.uint64(8 * ORDERS)
+_BEFORE = np.uint64((1 << 8 * ORDERS) - 1)
 
 
 def grams(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,93 +66,174 @@ def grams(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return word[here] & np.uint64((1 << 8 * (ORDERS + 1)) - 1), first
 
 
-def slots(gram: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the bit, and a table slot for each context length."""
-    symbol = (gram >> np.uint64(8 * ORDERS)).astype(np.int64)
-    context = np.stack(
-        [mix((gram << np.uint64(64 - 8 * ORDERS) >> np.uint64(64 - 8 * k)) * np.uint64(8) + np.uint64(k)) for k in range(1, ORDERS + 1)], axis=1
-    )
+@dataclass
+class Followers:
+    """How often each byte followed each context of one length: sorted numbers of both, and running totals."""
+
+    length: int
+    keys: np.ndarray
+    total: np.ndarray
+
+    @classmethod
+    def of(cls, gram: np.ndarray, n: np.ndarray, length: int) -> Followers:
+        keys, back = np.unique(_context(gram, length) | gram >> _SYMBOL, return_inverse=True)
+        return cls(length, keys, np.concatenate(([0.0], np.cumsum(np.bincount(back, n, len(keys))))))
+
+
+def _context(gram: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` bytes before the predicted one, the last one highest, and room for a byte."""
+    return (gram & _BEFORE) >> np.uint64(8 * (ORDERS - length)) << np.uint64(8)
+
+
+def decisions(gram: np.ndarray, followers: list[Followers]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the eight bits: the bit, and how often a zero and a one followed each context."""
+    symbol = gram >> _SYMBOL
+    own = [_context(gram, f.length) for f in followers]
+    low = [np.searchsorted(f.keys, c) for f, c in zip(followers, own, strict=True)]
+    high = [np.searchsorted(f.keys, c + np.uint64(256)) for f, c in zip(followers, own, strict=True)]
     for b in range(8):
-        node = (1 << b | symbol >> (8 - b)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        yield symbol >> (7 - b) & 1, (mix(context + node[:, None]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        bit = (symbol >> np.uint64(7 - b) & np.uint64(1)).astype(np.int64)
+        half = (symbol >> np.uint64(7 - b) | np.uint64(1)) << np.uint64(7 - b)  # the first byte with a one here
+        zeros, ones = np.empty((2, len(gram), len(followers)))
+        for k, f in enumerate(followers):
+            middle = np.searchsorted(f.keys, own[k] + half)
+            zeros[:, k] = f.total[middle] - f.total[low[k]]
+            ones[:, k] = f.total[high[k]] - f.total[middle]
+            low[k], high[k] = np.where(bit == 1, middle, low[k]), np.where(bit == 1, high[k], middle)
+        yield bit, zeros, ones
 
 
 @dataclass
-class ByteModel:
-    """How often each bit followed, by slot, and the mixer's weights and corrections."""
+class Mixer:
+    """Weights for the predictors' opinions, and corrections of what they add up to."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
     weights: np.ndarray  # by what is known about the context, then context length
     seen: np.ndarray  # by bit number and mixed probability: how often, ...
     hits: np.ndarray  # ... and how often the bit was one
 
-    def _opinions(self, slot: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log odds, and the number of the weights to mix them with.
-
-        ``own`` are the bits that follow: each is then taken out of the counts,
-        as the counted corpus holds it.
-        """
-        n0, n1 = self.zeros[slot], self.ones[slot]
-        if own is not None:
-            n0, n1 = np.maximum(n0 - (1 - own[:, None]), 0), np.maximum(n1 - own[:, None], 0)
-        total = n0 + n1
-        top = ORDERS - np.argmax(total[:, ::-1] > 0, axis=1)
-        top = np.where(total.any(axis=1), top, 0)
+    @staticmethod
+    def _opinions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's log odds, and the number of the weights to mix them with."""
+        total = zeros + ones
+        top = np.where(total.any(axis=1), ORDERS - np.argmax(total[:, ::-1] > 0, axis=1), 0)
         sure = np.take_along_axis(total, np.maximum(top - 1, 0)[:, None], 1)[:, 0]
-        return np.log((n1 + 0.05) / (n0 + 0.05)), top * 4 + np.minimum(np.log2(sure + 1).astype(np.int64) // 2, 3)
-
-    def _place(self, odds: np.ndarray, b: int) -> np.ndarray:
-        return b * 48 + np.clip(((odds + 12) * 2).astype(np.int64), 0, 47)
-
-    def learn(self, gram: np.ndarray, rate: float = 0.02, batch: int = 256) -> None:
-        """Fit the mixer to a sample of the counted corpus, a small batch after the other."""
-        for start in range(0, len(gram), batch):
-            for b, (bit, slot) in enumerate(slots(gram[start : start + batch])):
-                x, gate = self._opinions(slot, bit)
-                odds = np.clip((x * self.weights[gate]).sum(axis=1), -12, 12)
-                miss = bit - 1 / (1 + np.exp(-odds))
-                np.add.at(self.weights, gate, rate / 16 * miss[:, None] * x)
-                if start > len(gram) // 2:
-                    np.add.at(self.seen, self._place(odds, b), 1)
-                    np.add.at(self.hits, self._place(odds, b), bit)
+        return np.log((ones + 0.05) / (zeros + 0.05)), top * 4 + np.minimum(np.log2(sure + 1).astype(np.int64) // 2, 3)
 
-    def log10(self, gram: np.ndarray) -> np.ndarray:
+    def _mixed(self, x: np.ndarray, gate: np.ndarray, b: int) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed probability of a one, and its place among the corrections."""
+        odds = np.clip((x * self.weights[gate]).sum(axis=1), -12, 12)
+        return 1 / (1 + np.exp(-odds)), b * 48 + np.clip(((odds + 12) * 2).astype(np.int64), 0, 47)
+
+    def evidence(self, gram: np.ndarray, n: np.ndarray, followers: list[Followers]) -> np.ndarray:
+        """What counted grams say about the mixer; the sums over all grams are what it learns from.
+
+        For each set of weights the loss, its slope and its curvature, then the
+        corrections.  Each occurrence is judged by the counts without itself.
+        """
+        fit, seen = np.zeros((GATES, 1 + ORDERS + ORDERS**2)), np.zeros((2, 8 * 48))
+        for b, (bit, zeros, ones) in enumerate(decisions(gram, followers)):
+            x, gate = self._opinions(zeros - (1 - bit[:, None]), ones - bit[:, None])
+            p, place = self._mixed(x, gate, b)
+            slope, bend = n * (p - bit), n * p * (1 - p)
+            seen += [np.bincount(place, n, 8 * 48), np.bincount(place, n * bit, 8 * 48)]
+            fit[:, 0] -= np.bincount(gate, n * np.log(np.where(bit == 1, p, 1 - p)), GATES)
+            for i in range(ORDERS):
+                fit[:, 1 + i] += np.bincount(gate, slope * x[:, i], GATES)
+                for j in range(i, ORDERS):
+                    both = np.bincount(gate, bend * x[:, i] * x[:, j], GATES)
+                    fit[:, 1 + ORDERS + i * ORDERS + j] += both
+                    if i < j:
+                        fit[:, 1 + ORDERS + j * ORDERS + i] += both
+        return np.concatenate((fit.ravel(), seen.ravel()))
+
+    def log10(self, gram: np.ndarray, followers: list[Followers]) -> np.ndarray:
         """Log10 probability of each gram's last byte after the others."""
         out = np.zeros(len(gram))
-        for b, (bit, slot) in enumerate(slots(gram)):
-            x, gate = self._opinions(slot)
-            odds = np.clip((x * self.weights[gate]).sum(axis=1), -12, 12)
-            p = 1 / (1 + np.exp(-odds))
-            place = self._place(odds, b)
+        for b, (bit, zeros, ones) in enumerate(decisions(gram, followers)):
+            p, place = self._mixed(*self._opinions(zeros, ones), b)
             p = 0.5 * p + 0.5 * (self.hits[place] + 20 * p) / (self.seen[place] + 20)
             out += np.log(np.where(bit == 1, p, 1 - p)) / _LOG10
         return out
 
 
-class Scorer:
-    """Scores texts with a byte model and remembers what it has worked out."""
+def _by_context(counts: DataFrame) -> DataFrame:
+    """``counts`` dealt out and ordered by the last three bytes before the predicted one."""
+    context = F.shiftright(F.col("key").bitwiseAND(int(_BEFORE)), 8 * (ORDERS - 3))
+    dealt = counts.withColumn("_context", context).repartition("_context").sortWithinPartitions("_context")
+    return dealt.select(*counts.columns)
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], least: int = 50_000) -> Iterator[list[np.ndarray]]:
+    """The columns of rows ordered by context, in steps that never part the rows of one three-byte context."""
+    held: list[list[np.ndarray]] = []
+    size, wanted = 0, least
+    for batch in batches:
+        held.append([c.to_numpy() for c in batch.columns])
+        size += batch.num_rows
+        if size >= wanted:
+            columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+            context = _context(columns[0].view(np.uint64), 3)
+            cut = int(np.flatnonzero(context != context[-1])[-1]) + 1 if context[0] != context[-1] else 0
+            if cut:
+                yield [c[:cut] for c in columns]
+            held, size = [[c[cut:] for c in columns]], size - cut
+            wanted = max(least, 2 * size)
+    if size:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
 
-    def __init__(self, model: ByteModel, memory_bits: int = 20):
-        self.model, self.shift = model, np.uint64(64 - memory_bits)
-        self.known = np.full(1 << memory_bits, np.iinfo(np.uint64).max, np.uint64)
-        self.value = np.zeros(1 << memory_bits)
 
-    def __call__(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text."""
-        gram, first = grams(data, at)
-        place = gram * np.uint64(0x9E3779B97F4A7C15) >> self.shift
-        new = self.known[place] != gram
-        out = self.value[place]
-        if new.any():
-            distinct, back = np.unique(gram[new], return_inverse=True)
-            values = np.concatenate([self.model.log10(distinct[k : k + 50_000]) for k in range(0, len(distinct), 50_000)])
-            out[new] = values[back]
-            place = distinct * np.uint64(0x9E3779B97F4A7C15) >> self.shift
-            self.value[place], self.known[place] = values, distinct
-            lost = self.known[place] != distinct  # two grams at one place: the later one stays
-            self.value[place[~lost]] = values[~lost]
-        return per_text(out, first)
+@dataclass
+class ByteModel:
+    """Counts of all grams of the training texts, and the mixer fitted to them."""
+
+    counts: DataFrame  # key, n
+    short: list[Followers]  # of contexts of one and two bytes: 2**24 entries at most
+    mixer: Mixer
+
+    def values(self, wanted: DataFrame) -> DataFrame:
+        """``wanted`` (key, n: distinct grams and any number) with value, the log10 probability of the last byte."""
+        mixer, short = self.mixer, self.counts.sparkSession.sparkContext.broadcast(self.short)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for key, n, asked in _whole_contexts(batches):
+                gram, known = key.view(np.uint64), n > 0
+                followers = short.value + [Followers.of(gram[known], n[known], k) for k in range(3, ORDERS + 1)]
+                key, asked = key[~known], asked[~known]
+                for at in range(0, len(key), 50_000):
+                    part = slice(at, at + 50_000)
+                    value = mixer.log10(key[part].view(np.uint64), followers)
+                    yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(asked[part]), pa.array(value)], ["key", "n", "value"])
+
+        none = F.lit(0).cast("long")
+        both = self.counts.select("key", "n", none.alias("asked")).unionAll(wanted.select("key", none.alias("n"), F.col("n").alias("asked")))
+        return _by_context(both).mapInArrow(run, "key bigint, n bigint, value double")
+
+    def log10(self, gram: np.ndarray) -> np.ndarray:
+        """Log10 probability of each of a few distinct grams' last byte after the others."""
+        asked = self.counts.sparkSession.createDataFrame([(int(g), k) for k, g in enumerate(gram)], "key bigint, n bigint")
+        return np.array([r.value for r in sorted(self.values(asked).collect(), key=lambda r: r.n)])
+
+
+class Lookup:
+    """Values of grams, found by a first guess for the most frequent ones and by bisection for the others."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, values: np.ndarray, guess_bits: int = 21):
+        order = np.argsort(keys)
+        self.keys, self.values = np.append(keys[order], np.uint64(np.iinfo(np.uint64).max)), np.append(values[order], 0.0)
+        self.shift, self.guess = np.uint64(64 - guess_bits), np.zeros(1 << guess_bits, np.int32)
+        rising = np.argsort(n[order], kind="stable")
+        self.guess[self._place(self.keys[rising])] = rising  # of several at one place, the most frequent stays
+
+    def _place(self, gram: np.ndarray) -> np.ndarray:
+        return gram * np.uint64(0x9E3779B97F4A7C15) >> self.shift
+
+    def __call__(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's value, and whether it has one here (otherwise 0)."""
+        at = self.guess[self._place(gram)]
+        other = np.flatnonzero(self.keys[at] != gram)
+        at[other] = np.searchsorted(self.keys[:-1], gram[other])
+        hit = self.keys[at] == gram
+        return np.where(hit, self.values[at], 0.0), hit
 
 
 def _counted(docs: DataFrame, schema: str, values) -> DataFrame:
@@ -161,53 +248,84 @@ def _counted(docs: DataFrame, schema: str, values) -> DataFrame:
     return docs.select("text").mapInArrow(run, schema).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, sample_docs: int = 400, sample_bytes: int = 1_000) -> ByteModel:
-    """Count every text of ``docs`` and fit the mixer to some bytes of a few of them.
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    return write_table(_counted(docs, "key bigint, n bigint", lambda data, at: grams(data, at)[0]), docs.sparkSession, "grams")
 
-    The counts cover the whole corpus and end in a table of fixed size.  The
-    mixer has some hundred weights; it learns from ``sample_docs`` documents,
-    at most ``sample_bytes`` evenly spaced bytes of each.
-    """
-    counted = write_table(_counted(docs, "key bigint, n bigint", lambda data, at: grams(data, at)[0]), docs.sparkSession, "grams")
 
-    def tabled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, 1 << SLOT_BITS))
-        for batch in batches:
-            gram, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy().astype(float)
-            for bit, slot in slots(gram):
-                for k in range(ORDERS):
-                    for side in (0, 1):
-                        own = bit == side
-                        np.add.at(table[side], slot[own, k], n[own])
-        used = np.flatnonzero(table.any(axis=0))
-        for at in range(0, len(used), 200_000):
-            u = used[at : at + 200_000]
-            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(table[0, u]), pa.array(table[1, u])], ["slot", "zeros", "ones"])
-
-    summed = counted.mapInArrow(tabled, "slot bigint, zeros double, ones double").groupBy("slot").agg(
-        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")
-    )
-    model = ByteModel(
-        *np.zeros((2, 1 << SLOT_BITS), np.float32), np.full((4 * (ORDERS + 1), ORDERS), 0.3), np.zeros(8 * 48), np.zeros(8 * 48)
-    )
-    # One row for each slot at most: the table's size is fixed.
-    rows = summed.select(F.col("slot").cast("int").alias("slot"), "zeros", "ones").toArrow()
-    slot = rows["slot"].to_numpy()
-    model.zeros[slot], model.ones[slot] = rows["zeros"].to_numpy(), rows["ones"].to_numpy()
+def train(docs: DataFrame, most_steps: int = 12) -> ByteModel:
+    """Count every text of ``docs`` and fit the mixer to all that was counted.
 
-    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram, first = grams(*utf8(batch.column("text")))
-            picked = [gram[a:b][:: -(-(b - a) // sample_bytes)] for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(picked).view(np.int64))], ["key"])
-
-    ids = [r.doc_id for r in docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).collect()]
-    sample = docs.where(F.col("doc_id").isin(ids)).select("text").mapInArrow(some, "key bigint").toArrow()["key"].to_numpy()
-    model.learn(np.random.default_rng(5).permutation(np.sort(sample)).view(np.uint64))
-    return model
+    Each step sums the evidence of all grams and moves every set of weights to
+    the least of its fitted parabola, or half-way back if the last move made
+    it worse, until the loss no longer falls by a ten-thousandth.
+    """
+    spark, counts = docs.sparkSession, _gram_counts(docs)
+    rows = counts.groupBy(F.shiftright("key", 8 * (ORDERS - 2)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    gram, n = rows["key"].to_numpy().view(np.uint64) << np.uint64(8 * (ORDERS - 2)), rows["n"].to_numpy()
+    short = [Followers.of(gram, n, k) for k in (1, 2)]
+    shared = spark.sparkContext.broadcast(short)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _whole_contexts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([c], pa.list_(pa.int64())) for c in columns], ["key", "n"])
+
+    packs = write_table(_by_context(counts).mapInArrow(packed, "key array<bigint>, n array<bigint>"), spark, "contexts")
+
+    def evidence(mixer: Mixer) -> tuple[np.ndarray, np.ndarray]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = np.zeros(GATES * (1 + ORDERS + ORDERS**2) + 2 * 8 * 48)
+            for batch in batches:
+                for key, n in zip(*batch.columns, strict=True):
+                    gram, n = key.values.to_numpy().view(np.uint64), n.values.to_numpy()
+                    followers = shared.value + [Followers.of(gram, n, k) for k in range(3, ORDERS + 1)]
+                    for at in range(0, len(gram), 50_000):
+                        out += mixer.evidence(gram[at : at + 50_000], n[at : at + 50_000], followers)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out))), pa.array(out)], ["place", "value"])
+
+        out = np.zeros(GATES * (1 + ORDERS + ORDERS**2) + 2 * 8 * 48)
+        for r in packs.mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
+            out[r.place] = r.value
+        return out[: -2 * 8 * 48].reshape(GATES, -1), out[-2 * 8 * 48 :].reshape(2, -1)
+
+    start = np.full((GATES, ORDERS), 0.3)
+    mixer, best, least = Mixer(start, *np.zeros((2, 8 * 48))), start, np.full(GATES, np.inf)
+    move = np.zeros_like(start)
+    for _ in range(most_steps):
+        fit, (seen, hits) = evidence(mixer)
+        loss = fit[:, 0] + ((mixer.weights - start) ** 2).sum(axis=1) / 2  # weights that little is known about stay near the start
+        before, better = least.sum(), loss <= least
+        best, least = np.where(better[:, None], mixer.weights, best), np.where(better, loss, least)
+        mixer = Mixer(mixer.weights, seen, hits)
+        if better.all() and before - least.sum() <= 1e-4 * before < np.inf:
+            break
+        slope = fit[:, 1 : 1 + ORDERS] + mixer.weights - start
+        bend = fit[:, 1 + ORDERS :].reshape(GATES, ORDERS, ORDERS) + np.eye(ORDERS)
+        move = np.where(better[:, None], -np.linalg.solve(bend, slope[:, :, None])[:, :, 0], move / 2)
+        mixer = Mixer(np.round(best + move, 6), seen, hits)
+    else:
+        mixer = Mixer(best, *evidence(Mixer(best, seen, hits))[1])
+    return ByteModel(counts, short, mixer)
+
+
+def _left(keys: np.ndarray, found: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Each text's keys that were not found, ``first`` as :func:`words` returns it."""
+    at = np.concatenate(([0], np.cumsum(~found)))[first]
+    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(keys[~found].view(np.int64)))
+
+
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest n, as many as fit; rows with about the same n stay together."""
+    size = F.floor(F.log2("n") * 8)
+    held, least = 0, 1 << 20
+    for row in sorted(counts.groupBy(size.alias("k")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row.k
+    return counts.where(size >= least)
 
 
-def score(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT_WORDS, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Scores of every text of ``docs`` (doc_id, text) after learning from ``training``.
 
     Returns doc_id, n_tokens (words and one end), n_known (those that occur in
@@ -221,24 +339,20 @@ def score(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT_WORDS)
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    by_size = sorted(counts.groupBy(F.floor(F.log2("n") * 8).alias("k")).count().collect(), reverse=True)
-    held, least = 0, None
-    for row in by_size:  # the most frequent words, as many as fit
-        held += row["count"]
-        if held > frequent:
-            break
-        least = row.k
-    top = counts.where(F.floor(F.log2("n") * 8) >= (least if least is not None else 1 << 20)).toArrow()
+    top = _most_frequent(counts, frequent).toArrow()
     order = np.argsort(top["key"].to_numpy().view(np.uint64))
     known = np.append(top["key"].to_numpy().view(np.uint64)[order], np.uint64(np.iinfo(np.uint64).max))
     worth = np.append(np.log10(top["n"].to_numpy()[order] + 1.0), 0)
     unit = float(np.log10(total + distinct + 1))
     end_worth, end_known = float(np.log10(ends + 1)) - unit, int(ends > 0)
-    shared = spark.sparkContext.broadcast((vars(train(training)), known, worth))
+    values = write_table(train(training).values(_gram_counts(docs)), spark, "gram-values")
+    common = _most_frequent(values, frequent_grams).toArrow()
+    common = (common["key"].to_numpy().view(np.uint64), common["n"].to_numpy(), common["value"].to_numpy())
+    shared = spark.sparkContext.broadcast((common, known, worth))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, worth = shared.value
-        scorer = Scorer(ByteModel(**model))
+        common, known, worth = shared.value
+        lookup = Lookup(*common)
         for batch in batches:
             for part in chunks(batch, "text", 1_000_000):
                 data, at = utf8(part.column("text"))
@@ -247,27 +361,29 @@ def score(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT_WORDS)
                 hit = known[place] == h
                 n = np.diff(first)
                 base = per_text(np.where(hit, worth[place], 0), first) - unit * n + end_worth
-                rare = np.concatenate(([0], np.cumsum(~hit)))[first]
+                gram, begins = grams(data, at)
+                value, found = lookup(gram)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"), pa.array(n + 1), pa.array(per_text(hit, first) + end_known), pa.array(base),
-                        pa.array(scorer(data, at)), pa.array(np.diff(at)),
-                        pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(h[~hit].view(np.int64))),
+                        pa.array(per_text(value, begins)), pa.array(np.diff(at)), _left(h, hit, first), _left(gram, found, begins),
                     ],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes", "rare"],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes", "rare", "rare_grams"],
                 )
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, n_bytes bigint, rare array<bigint>"
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, n_bytes bigint, rare array<bigint>, rare_grams array<bigint>"
     scored = docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id())
     scored = write_table(scored, spark, "scores")
     rare = scored.select("_row", F.explode("rare").alias("key")).join(counts, "key")
     more = rare.groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("_base"), F.count("n").alias("_known"))
-    return scored.join(more, "_row", "left").select(
+    spelt = scored.select("_row", F.explode("rare_grams").alias("key")).join(values, "key").groupBy("_row").agg(F.sum("value").alias("_value"))
+    full = F.col("score") + F.coalesce("_value", F.lit(0.0))
+    return scored.join(more, "_row", "left").join(spelt, "_row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("_base", F.lit(0.0))).alias("base_score"),
-        "score",
-        (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        full.alias("score"),
+        (-full * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )

@@ -50,6 +50,24 @@ def test_predicts_unseen_texts_better_than_word_counts(documents):
     assert max(r.bits_per_byte for r in plain if r.n_tokens > 20) < 1.5 < 4 < noise.bits_per_byte
 
 
+def test_rare_contexts_keep_their_counts_in_a_varied_corpus(documents):
+    rng = random.Random(3)
+    varied = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=10_000)) for _ in range(60)]
+    row = context_mixing.score(documents(["river stone bridge"]), documents([*varied, *["river stone bridge"] * 3])).first()
+    assert row.bits_per_byte < 4  # a letter or digit nothing is known about takes over 5
+
+
+def test_joined_grams_score_as_those_sent_to_every_task(documents):
+    train, held = documents(corpus(60)), documents([*corpus(5, seed=9), "unknown words", None])
+    sent, joined = ({r.doc_id: r.score for r in context_mixing.score(held, train, frequent_grams=n).collect()} for n in (1 << 20, 20))
+    assert joined == pytest.approx(sent)
+
+
+def test_mixer_learns_from_every_byte(documents):
+    texts = corpus(500)
+    assert context_mixing.train(documents(texts)).mixer.seen.sum() == 8 * sum(len(t) + 1 for t in texts)
+
+
 def test_odd_rows(odd_documents):
     for training in (odd_documents, odd_documents.limit(0)):
         scored = context_mixing.score(odd_documents, training)
