@@ -25,12 +25,18 @@ _ASSIGN = re.compile(r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: A value may stand on a later line, unless that line assigns to a name of its own.
 _PAIR = re.compile(
-    r"(?<![\w.$-])([A-Za-z_$][\w.$-]*)[\"']?\s{0,4}(?::=|=>|[:=])\s{0,4}"
-    r"(?:[rbuf]?\"((?:\\.|[^\"\\\n]){1,2000})\"|[rbuf]?'((?:\\.|[^'\\\n]){1,2000})'|([A-Za-z_$][\w.$-]*)(?=\s*(?:[;,)}#\n]|\Z))|([^\s\"',;(){}\[\]]+))",
+    r"(?<![\w.$-])([A-Za-z_$][\w.$-]*+)[\"']?\s*+(?::=|=>|[:=])"
+    r"(?:[ \t]*+(?!\s)|\s*+(?![\"']?[A-Za-z_$][\w.$-]*+[\"']?(?:[ \t]*+(?::=|=[ \t]*+[^\s=])|[ \t]++:|:[\s\"'])))"
+    r"(?:[rbuf]?\"((?:[^\"\\\n]++|\\.)++)\"|[rbuf]?'((?:[^'\\\n]++|\\.)++)'|([A-Za-z_$][\w.$-]*)(?=\s*(?:[;,)}#\n]|\Z))|([^\s\"',;(){}\[\]]+))",
     re.A,
 )
 
+#: A word as prose has it, and words that passphrases do without.
+_PLAIN = re.compile(r"[\"'(]*(?:[A-Za-z]?[a-z]+(?:['-][a-z]+)*|[A-Z]+)?[\"').,:;!?]*")
+_PROSE = frozenset("a an and are be by can for from has have if in is it must no not of on or that the this to was will with you your".split())
+
 #: How strongly a part of a name suggests that its value is secret.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 0.9, "credential": 0.9,
@@ -55,7 +61,16 @@ def well_known(text: str) -> list[Span]:
 
 
 def _randomness(value: str) -> float:
-    """Bits of a literal, by the frequencies of its own characters."""
+    """Bits of a literal, by the frequencies of its own characters.
+
+    In a literal with spaces, words of plain prose add nothing, unless all are
+    lower-case words as in a passphrase: these have six bits each.
+    """
+    if " " in value:
+        parts = value.split()
+        if all(p.isalpha() and p.islower() and p not in _PROSE for p in parts):
+            return 6.0 * len(set(parts))
+        value = "".join(p for p in parts if not _PLAIN.fullmatch(p))
     n = len(value)
     return -sum(c * math.log2(c / n) for c in Counter(value).values())
 
@@ -90,7 +105,7 @@ def literals(text: str, least: float = 20.0) -> list[Span]:
             at = means[at]
         if at in held:
             direct.append((name, held[at]))
-    found = {(a, b) for name, (a, b, value) in direct if (s := sensitivity(name)) and " " not in value and s * _randomness(value) >= least}
+    found = {(a, b) for name, (a, b, value) in direct if (s := sensitivity(name)) and s * _randomness(value) >= least}
     return [("literal", a, b) for a, b in sorted(found)]
 
 
