@@ -1,8 +1,8 @@
 """Extracts the main text of web pages by container paths that a host's pages agree on.
 
 Pages of one host mostly share a layout.  Each page's containers are scored by
-the running text they hold, and the best one votes, with its score, for its
-generalised path: tags and classes from the root, digits left out.  The votes
+the running text they hold; the best one, widened to the headings and sections
+that belong to it, votes with its score for its generalised path: tags and classes from the root, digits left out.  The votes
 are added up by host, and the page is read again inside the winning path.  Pages
 that lack it use their own best container.
 """
@@ -98,6 +98,28 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
+def _is_sentence(text: str) -> bool:
+    return text.count(" ") >= 2 and text.rstrip("\"'\u201d\u2019)]").endswith((".", "!", "?", "\u2026", "\u3002"))
+
+
+def widened(found: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The widest container around ``path`` that adds only running text, such as a heading, a lead or further sections.
+
+    What is added has few links, and most of it is sentences; inside an article
+    or main element short texts will do.
+    """
+    for size in range(len(path) - 1, 0, -1):
+        outer = path[:size]
+        beside = [(text, linked) for own, text, linked in found if own[:size] == outer and own[: len(path)] != path]
+        length = sum(len(text) for text, _ in beside)
+        sentences = sum(len(text) for text, _ in beside if _is_sentence(text))
+        if 4 * sum(linked for _, linked in beside) > length:
+            break
+        if length and (outer[-1].split(".")[0] in ("article", "main") or 2 * sentences > length):
+            path = outer
+    return path
+
+
 def best_path(found: list[Block]) -> tuple[str, float]:
     """The path of the container with the most running text, and its score.
 
@@ -113,7 +135,9 @@ def best_path(found: list[Block]) -> tuple[str, float]:
     if not score:
         return "", 0.0
     path = min(score, key=lambda p: (-score[p], p))
-    return "/".join(path), max(score[path], 0.0)
+    wide = widened(found, path)
+    beside = sum(len(text) - 2 * linked for own, text, linked in found if own[: len(wide)] == wide and own[: len(path)] != path)
+    return "/".join(wide), max(score[path] + beside, 0.0)
 
 
 def inside(found: list[Block], path: str) -> str | None:

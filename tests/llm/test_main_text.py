@@ -26,6 +26,17 @@ def test_a_host_decides_together(spark):
     assert extract(spark, rows)[9] == "Short article."
 
 
+def test_headings_and_sections_beside_the_longest_part(spark):
+    long, short = "A sentence of the long part. " * 20, "A sentence of another part. " * 3
+    links = '<div class="next"><a href="/a">Another article to read</a> <a href="/b">One more</a></div>'
+    article = f'<article><h1>Title</h1><p>Lead</p><div class="body"><p>{long}</p></div></article>'
+    parts = f'<div class="post"><h1>Title</h1><div class="intro">{short}</div><div class="body">{long}</div><section class="end">{short}</section></div>'
+    rows = [(k, f"http://{host}.org/{k}", f"<body>{page}{links}</body>") for host, page in (("a", article), ("b", parts)) for k in [ord(host), ord(host) + 9]]
+    got = extract(spark, rows)
+    assert got[ord("a")] == f"Title\nLead\n{long.strip()}"
+    assert got[ord("b")] == "\n".join(["Title", short.strip(), long.strip(), short.strip()])
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "http://b.org", ""), (3, None, "plain text  only"), (4, "x", "<p>unclosed <b>tag"), (5, "y", "<div" * 10_000), (6, None, "a<br>b < c")]
     got = extract(spark, rows)
