@@ -32,6 +32,9 @@ EDIT_SHARE = 0.07
 #: Longer benchmark items are searched for in overlapping passages of this length.
 PASSAGE = 400
 
+#: Characters from the start of one passage to the next: the edits allowed in one.
+STEP = int(PASSAGE * EDIT_SHARE)
+
 #: Benchmark text sent to the tasks at once.
 BLOCK_BYTES = 4_000_000
 
@@ -83,7 +86,7 @@ def index(items: list[str | None]) -> Passages:
     for k, item in enumerate(items):
         data, _ = fold(*utf8(pa.array([item], pa.string())))
         data = data[:-1] if len(data) and data[-1] == 0x20 else data
-        ends = [*range(PASSAGE, len(data), PASSAGE // 2), len(data)]
+        ends = [*range(PASSAGE, len(data), STEP), len(data)]
         for end in ends if len(data) >= Q else []:
             of.append(k)
             texts.append(data[max(0, end - PASSAGE) : end])
@@ -192,7 +195,9 @@ def search(data: np.ndarray, at: np.ndarray, known: Passages) -> tuple[np.ndarra
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, Passages]]:
     """Item ids and index of the benchmark, block by block; each block's size is bounded."""
     items = benchmark.where("text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    own = F.octet_length("text").cast("long")
+    indexed = F.when(own > PASSAGE, own * (PASSAGE // STEP)).otherwise(own)  # passages of long items overlap
+    size = items.agg(F.sum(indexed)).first()[0] or 0
     n = -(-size // block_bytes)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).orderBy("item_id").collect()

@@ -59,6 +59,14 @@ def test_case_and_punctuation_do_not_hide_a_passage(spark, documents):
     assert [(r.doc_id, r.item_id, r.edits) for r in decontamination.matches(docs, bench).collect()] == [(0, 9, 0)]
 
 
+def test_excerpts_of_long_items_are_found_wherever_they_start(spark, documents):
+    rng = random.Random(4)
+    item = line(rng, 1_200)
+    docs = documents([f"{line(rng, 90)} {item[k : k + 430]} {line(rng, 90)}" for k in range(0, len(item) - 430, 35)])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.matches(docs, bench).count() == docs.count()
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (None, ""), (2, "short")], [(3, "long text long text long"), (3, "long text long text long")]])
 def test_odd_rows(spark, odd_documents, items):
     bench = spark.createDataFrame(items, "item_id long, text string")
