@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from rateflow.session import checkpoint
 
 
-def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (a total order)."""
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (a total order).
+
+    ``kind`` is the position's type; more than two billion rows need "long".
+    """
     ordered = df.orderBy(*order)
     marked = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     # Fix the partitioning and ids before counting, so both passes agree.
@@ -33,7 +36,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     # One row per partition: always small enough to broadcast.
     out = marked.join(F.broadcast(offsets), "_pid").withColumn(
         name,
-        (F.col("_start") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + F.lit(1)).cast("int"),
+        (F.col("_start") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + F.lit(1)).cast(kind),
     )
     return out.drop("_pid", "_mid", "_start")
 
