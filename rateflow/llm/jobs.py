@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.llm import (
     context_mixing,
     decontamination,
+    importance,
     main_text,
     mixing,
     neighbours,
@@ -16,7 +19,9 @@ from rateflow.llm import (
     simhash,
     toxicity,
     url_filter,
+    web_archive,
 )
+from rateflow.session import table_path
 
 #: Url rules: verdict, host (with its subdomains) and start of the path.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -104,3 +109,23 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     docs, held_out = table(spark, base, "documents").select("doc_id", "text"), fold(7) == 2
     scored = context_mixing.score(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's record after all pages went into WARC archives and were read back.
+
+    Columns page_id, payload_bytes, payload_digest, record_type (response or
+    revisit), refers_to, and where the record lies: archive, frame, offset.
+    """
+    path = table_path(spark, "page-archives")
+    web_archive.write(table(spark, base, "pages"), path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    held = web_archive.read(spark, path, payloads=False)
+    return held.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "frame", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark, by single words.
+
+    Columns doc_id, n_features, weight, score, rank (null if not drawn).
+    """
+    return importance.resample(table(spark, base, "documents"), table(spark, base, "benchmark"), longest=1)
