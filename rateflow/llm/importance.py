@@ -30,11 +30,11 @@ from rateflow.session import write_table
 #: ASCII letters and digits, and all bytes of other characters.
 WORD = rb"[0-9a-z\x80-\xff]+"
 
-#: Words, and pairs of them, in the head; longer ones than this many bytes stay out.
+#: Words, and pairs of them, in the head at most; longer ones than this many bytes stay out.
 HEAD = 20_000
 HEAD_BYTES = 64
 
-#: Distinct words or pairs a task gathers before it passes their counts on.
+#: Distinct words or pairs a task holds before it forgets the rare ones.
 GATHERED = 200_000
 
 
@@ -67,33 +67,30 @@ def runs(found: list[bytes], length: int) -> Iterator[tuple[bytes, ...]]:
 
 
 def head(docs: DataFrame, longest: int, size: int = HEAD, text: str = "text") -> tuple[dict, dict]:
-    """The most frequent words with their CRC-32, and the most frequent longer runs of them with theirs.
+    """The words that make up at least one in ``size`` of all words, with their CRC-32, and longer runs of them likewise.
 
-    At most ``size`` of each come to the driver.  Runs count only if all their
-    words are in the head, which keeps rare ones out of the shuffle.
+    There can be no more than ``size`` of each length, so that many come to the
+    driver at most.  A run that frequent is so in one task at least, and tasks
+    pass on no others.  Runs count only if all their words are in the head.
     """
 
     def frequent(length: int, known: dict) -> list[bytes]:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = Counter()
-
-            def counted() -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["run", "n"])
-
+            found, total = Counter(), 0
             for batch in batches:
                 for value in batch.column(0):
                     here = words(value.as_py())
-                    if length == 1:
-                        found.update(here)
-                    else:
-                        found.update(b" ".join(r) for r in runs(here, length) if all(w in known for w in r))
-                    if len(found) > GATHERED:
-                        yield counted()
-                        found.clear()
-            yield counted()
-
-        counts = docs.select(text).mapInArrow(count, "run binary, n long").where(F.octet_length("run") <= HEAD_BYTES * length)
-        top = counts.groupBy("run").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "run").limit(size)
+                    total += max(len(here) - length + 1, 0)
+                    found.update(here if length == 1 else (b" ".join(r) for r in runs(here, length) if all(w in known for w in r)))
+                    if len(found) > GATHERED:  # what has been rare so far starts anew
+                        found = Counter({r: n for r, n in found.items() if n * size >= total})
+            kept = [(r, n) for r, n in found.items() if n * size >= total and len(r) <= HEAD_BYTES * length]
+            columns = [pa.array([None, *(r for r, _ in kept)], pa.binary()), pa.array([total, *(n for _, n in kept)], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "n"])  # the null run holds the total
+
+        counts = write_table(docs.select(text).mapInArrow(count, "run binary, n long"), docs.sparkSession, "frequent-runs")
+        total = counts.where("run is null").agg(F.sum("n")).first()[0] or 0
+        top = counts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") * size >= total)
         return [bytes(r.run) for r in top.collect()]
 
     states = {w: zlib.crc32(w) for w in frequent(1, {})}
