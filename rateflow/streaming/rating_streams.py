@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from rateflow import schemas
 from rateflow.functions.columns import nearest_sunday
 from rateflow.operators.parsing import parse_rating_lines
-from rateflow.session import durable_root
+from rateflow.operators.timelines import join_sessions, session_pieces
+from rateflow.session import durable_root, write_table
 from rateflow.sources.tables import table_location
 
 # Half a week, the offset from a rounded week's start to its Sunday.
@@ -198,6 +199,33 @@ def stream_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.select("user_id", "n", F.round(F.col("s") / F.col("n"), 6).alias("avg_rating"), "first_ts", "last_ts")
 
 
+def rating_sessions(spark: SparkSession, source: str, folder: str, gap: int, max_files: int | None = None) -> DataFrame:
+    """Take in the ratings that have arrived and return all current sessions: user_id, first_ts, last_ts, n, s.
+
+    Each batch writes its own sessions once.  A late rating may lengthen a
+    session or join two, so sessions of different batches that lie less than
+    ``gap`` seconds apart are joined when read.
+    """
+    ratings = read_stream(spark, source, schemas.USER_RATINGS, max_files)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(f"{folder}/sink")(join_sessions(session_pieces(batch, gap), gap), batch_id)
+
+    run_to_end(ratings, folder, handle)
+    return join_sessions(spark.read.parquet(f"{folder}/sink").drop("batch"), gap)
+
+
+def stream_rating_sessions(spark: SparkSession, base_dir: str, gap: int = 86_400) -> DataFrame:
+    """Each user's rating sessions, cut where ``gap`` seconds pass without a rating, from a restartable stream.
+
+    Columns user_id, first_ts, last_ts, n and avg_rating; written as a table.
+    """
+    source = table_location(base_dir, "user_ratings")
+    sessions = rating_sessions(spark, source, stream_folder(spark, f"sessions_{gap}", source), gap)
+    current = sessions.select("user_id", "first_ts", "last_ts", "n", F.round(F.col("s") / F.col("n"), 6).alias("avg_rating"))
+    return write_table(current, spark, "sessions")
+
+
 # ---- bounded state ---------------------------------------------------------------
 def watermarked_weekly_mean(
     spark: SparkSession, source: str, folder: str, delay: str = "28 days", max_files: int | None = None
