@@ -2,9 +2,10 @@
 
 Pages of one host mostly share a layout.  Each page's containers are scored by
 the running text they hold; the best one, widened to the headings and sections
-that belong to it, votes with its score for its generalised path: tags and classes from the root, digits left out.  The votes
-are added up by host, and the page is read again inside the winning path.  Pages
-that lack it use their own best container.
+that belong to it, votes with its score for its generalised path: tags and
+classes from the root, digits left out.  The votes are added up by host, and the
+page is read again inside the winning path.  Pages that lack it use their own
+best container.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from rateflow.session import write_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^<>]*\Z",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^<>]*\Z",
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -45,9 +46,23 @@ _UNWANTED = re.compile(
     re.I,
 )
 
+#: Parts of names that tell of a page's state or layout, such as has-sidebar or comments-open.
+_STATE = re.compile(r"(?:^|[_-])(?:has|with|without|no|is|open|opened|closed|fixed|sticky|enabled|disabled|layout|active)(?:$|[_-])", re.I)
+
+#: Elements whose name never speaks against them: they hold the article itself.
+_TRUSTED = frozenset("html body main article".split())
+
+#: Between the steps of a path; names hold no white space.
+_STEP = " "
+
 Block = tuple[tuple[str, ...], str, int]
 
 
+def _is_unwanted(tag: str, names: list[str]) -> bool:
+    """Whether an element with these class, id and role values is a notice, an advert, a menu or the like."""
+    return tag not in _TRUSTED and any(_UNWANTED.search(n) and not _STATE.search(n) for value in names for n in value.split())
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text outside unwanted parts: container path, text, and characters in links."""
     out: list[Block] = []
@@ -79,8 +94,7 @@ def blocks(html: str) -> list[Block]:
             continue
         flush()
         if tag not in _CONTAINERS and tag not in _LEFT_OUT:
-            named = _NAMED.findall(m[4]) if m[4] and not m[2] else ()
-            if not any(_UNWANTED.search("".join(n)) for n in named):
+            if m[2] or not m[4] or not _is_unwanted(tag, ["".join(n) for n in _NAMED.findall(m[4])]):
                 if not (m[2] and any(t == tag for t, _, _ in stack)):
                     continue
         if m[2]:
@@ -89,7 +103,7 @@ def blocks(html: str) -> list[Block]:
                 del stack[depth:]
         elif not m[4].endswith("/"):
             names = ["".join(n) for n in _NAMED.findall(m[4])] if m[4] else []
-            unwanted = tag in _LEFT_OUT or any(map(_UNWANTED.search, names))
+            unwanted = tag in _LEFT_OUT or _is_unwanted(tag, names)
             general = ".".join([tag, *sorted(_DIGITS.sub("", " ".join(names)).split())])
             stack.append((tag, general, unwanted or bool(stack and stack[-1][2])))
     if at < len(html) and not (stack and stack[-1][2]):
@@ -137,12 +151,12 @@ def best_path(found: list[Block]) -> tuple[str, float]:
     path = min(score, key=lambda p: (-score[p], p))
     wide = widened(found, path)
     beside = sum(len(text) - 2 * linked for own, text, linked in found if own[: len(wide)] == wide and own[: len(path)] != path)
-    return "/".join(wide), max(score[path] + beside, 0.0)
+    return _STEP.join(wide), max(score[path] + beside, 0.0)
 
 
 def inside(found: list[Block], path: str) -> str | None:
     """The texts of all blocks in containers with this path, one a line; None if there is no such container."""
-    wanted = tuple(path.split("/"))
+    wanted = tuple(path.split(_STEP))
     texts = [text for own, text, _ in found if own[: len(wanted)] == wanted]
     return "\n".join(texts) if texts else None
 

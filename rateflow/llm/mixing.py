@@ -13,7 +13,7 @@ Everything here is DataFrame code, without Python in the tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.operators.ranking import global_position
@@ -156,17 +156,21 @@ def copies(docs: DataFrame, **weighting) -> DataFrame:
 
 
 def mix(docs: DataFrame, **weighting) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as it is taken, numbered by column copy from 1."""
-    plan = write_table(copies(docs, **weighting), docs.sparkSession, "copies").where("copies > 0")
-    plan = plan.select(F.col("doc_id").alias("_d"), F.col("source").alias("_s"), F.col("row").alias("_n"), F.col("size").alias("_z"), "copies")
+    """The mixed corpus: each row of ``docs`` as often as it is taken, numbered by column copy from 1.
+
+    Rows that share doc_id and source are told apart by their size and order.
+    A column copy of ``docs`` is replaced; all others stay, whatever their names.
+    """
+    planned = write_table(copies(docs, **weighting), docs.sparkSession, "copies")
+    repeated = planned.groupBy("doc_id", "source").count().where("count > 1").limit(1).count() > 0
+    plan = planned.where("copies > 0").select(
+        F.col("doc_id").alias("_d"), F.col("source").alias("_s"), F.col("row").alias("_n"), F.col("size").alias("_z"), F.col("copies").alias("_taken")
+    )
     same = F.col("doc_id").eqNullSafe(F.col("_d")) & F.col("source").eqNullSafe(F.col("_s"))
     columns = [c for c in docs.columns if c.lower() != "copy"]
-    if plan.where("_n > 1").limit(1).count():  # rows that repeat an id are told apart by their order
-        from pyspark.sql import Window
-
+    if repeated:
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-        docs = docs.withColumn("_size", size)
         order = Window.partitionBy("doc_id", "source", "_size").orderBy("text")
-        docs = docs.withColumn("_row", F.row_number().over(order))
+        docs = docs.withColumn("_size", size).withColumn("_row", F.row_number().over(order))
         same = same & (F.col("_row") == F.col("_n")) & (F.col("_size") == F.col("_z"))
-    return docs.join(plan, same).select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(plan, same).select(*columns, F.explode(F.sequence(F.lit(1), F.col("_taken").cast("int"))).alias("copy"))

@@ -125,6 +125,17 @@ def near_pairs(distinct: DataFrame, max_bits: int = 2, dense: int = DENSE_CELL)
     return pairs.select("a", "b").unionByName(around.join(centre, "near").where("a <> b").select("a", "b"))
 
 
+def _groups(found: DataFrame, max_bits: int) -> DataFrame:
+    """The group of every distinct fingerprint: fingerprint, root (a fingerprint of the group), component_id."""
+    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
+    linked = components(near_pairs(distinct.select("fingerprint"), max_bits))
+    rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+    first = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
+    return rooted.select("fingerprint", "root").join(first, "root")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint (signed) and component_id for every row of ``docs``.
 
@@ -132,27 +143,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     links of at most ``max_bits`` differing bits, the row's own included.
     Texts without words (null and empty ones too) share fingerprint zero.
     """
-    spark = docs.sparkSession
-    found = write_table(fingerprints(docs.select("doc_id", "text"), shingle), spark, "fingerprints")
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
-    linked = components(near_pairs(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "_root", F.coalesce("root", "fingerprint")
-    )
-    first = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    named = rooted.select("fingerprint", "_root").join(first, "_root").drop("_root")
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = write_table(fingerprints(docs.select("doc_id", "text"), shingle), docs.sparkSession, "fingerprints")
+    return found.join(_groups(found, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without all but the smallest doc_id of each near-duplicate group.
+    """``docs`` with one row of each near-duplicate group, that with the smallest doc_id.
 
-    Rows that repeat a doc_id count as copies, so one of them stays.  Rows
-    without a doc_id can't be told apart and stay.
+    Where a doc_id is null or occurs on several rows, each row still counts by
+    its own text: null ids come last, and among rows with one id the smallest in
+    order of their columns stays, so reruns agree.
     """
-    groups = write_table(near_duplicates(docs, shingle, max_bits), docs.sparkSession, "groups")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count():
-        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
-    return kept
+    spark = docs.sparkSession
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count() == 0:
+        groups = write_table(near_duplicates(docs, shingle, max_bits), spark, "groups")
+        return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    # No id tells the rows apart, so the texts travel with their fingerprints.
+    marked = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
+    found = write_table(fingerprints(marked, shingle), spark, "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first")
+    kept = found.join(_groups(found, max_bits), "fingerprint").groupBy("root").agg(first)
+    return kept.select("_first._row.*")

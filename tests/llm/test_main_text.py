@@ -1,3 +1,5 @@
+import pytest
+
 from rateflow.llm import main_text
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body><nav><a href="/">Home</a></nav>
@@ -42,3 +44,12 @@ def test_odd_pages(spark):
     got = extract(spark, rows)
     assert (got[1], got[2], got[3], got[4], got[6]) == ("", "", "plain text only", "unclosed tag", "a b < c")
     assert extract(spark, []) == {}
+
+
+@pytest.mark.parametrize("body", ["has-sidebar", "right-sidebar", "comments-open", "header-fixed", "w-2/3 has-sidebar"])
+def test_names_of_a_layout_hide_no_article(spark, body):
+    story = "An article of some length. " * 9
+    links = '<div class="next">' + '<a href="/x">Read this next, it is long enough</a> ' * 30 + "</div>"
+    page = f'<body class="{body}"><div class="{body.replace("right", "has")}"><article class="post comments-open"><p>{story}</p></article></div>{links}'
+    page += '<div class="site-header">Menu</div><ul class="sidebar-left"><li>Widget</li></ul></body>'
+    assert extract(spark, [(k, "http://a.org/", page) for k in range(3)]) == dict.fromkeys(range(3), story.strip())

@@ -67,3 +67,15 @@ def test_odd_rows(odd_documents):
     assert mixing.mix(odd_documents).count() == total
     assert mixing.copies(odd_documents.limit(0)).count() == 0
     assert mixing.mix(odd_documents.limit(0)).count() == 0
+
+
+def test_mix_takes_the_planned_copies_of_rows_that_share_an_id(documents):
+    rows = [(None, "word " * k, "a") for k in range(1, 31)] + [(7, "other " * k, None) for k in (3, 3, 5)]
+    docs = documents(rows).withColumnRenamed("n_chars", "copies")
+    planned = {}
+    for r in mixing.copies(docs).collect():
+        planned[r.doc_id, r.size] = planned.get((r.doc_id, r.size), 0) + r.copies
+    got = {key: 0 for key in planned}
+    for r in mixing.mix(docs).collect():
+        got[r.doc_id, len(r.text.split())] += 1
+    assert got == planned and sum(got.values()) > 30

@@ -79,6 +79,15 @@ def test_groups_and_kept_documents(documents):
 def test_odd_rows(odd_documents):
     groups = simhash.near_duplicates(odd_documents)
     assert groups.count() == odd_documents.count()
-    ids = [r.doc_id for r in simhash.keep_one(odd_documents).collect()]
-    assert len([i for i in ids if i is not None]) == len({i for i in ids if i is not None})
+    texts = [r.text or "" for r in simhash.keep_one(odd_documents).collect()]
+    # One row for all texts without words, one for each other text, whatever the ids.
+    assert len(texts) == len({" ".join(t.split()) for t in texts}) == len({" ".join((r.text or "").split()) for r in odd_documents.collect()})
     assert simhash.keep_one(odd_documents.limit(0)).count() == 0
+
+
+def test_no_text_is_lost_where_ids_repeat_or_are_missing(documents):
+    one, two, three, four = (" ".join(f"{w}{k}" for k in range(40)) for w in ("red", "green", "blue", "grey"))
+    docs = documents([(1, one, "a"), (4, one, "a"), (4, two, "a"), (None, three, "a"), (None, three, "b"), (None, one, "a"), (6, four, "a"), (6, four, "a")])
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", one), ("4", two), ("None", three), ("6", four)])
