@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 
 from rateflow.session import write_table
 
+#: Scores count as equal up to these decimals: vectors of one direction differ by rounding.
+DIGITS = 12
+TIE = 10.0**-DIGITS
+
 
 def directions(size: int, tables: int, hashes: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Normally distributed directions and uniform shifts (in slot widths) for all tables."""
@@ -55,6 +59,17 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return v / np.sqrt(np.einsum("ij,ij->i", v, v))[:, None]
 
 
+def _first(scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` highest scores in each row; among equal ones, of the smallest ids."""
+    best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+    least = np.take_along_axis(scores, best, axis=1).min(axis=1)
+    within = scores >= least[:, None] - TIE
+    for row in np.flatnonzero(within.sum(axis=1) > n):
+        tied = np.flatnonzero(within[row])
+        best[row] = tied[np.lexsort((ids[tied], -np.round(scores[row, tied], DIGITS)))[:n]]
+    return best
+
+
 def nearest(
     vectors: DataFrame,
     queries: str,
@@ -127,7 +142,7 @@ def nearest(
             for start in range(0, len(asks), 512):
                 some = asks.iloc[start : start + 512]
                 q = _unit(some["embedding"])
-                best = np.argpartition(-(q @ v.T), most - 1, axis=1)[:, :most].ravel()
+                best = _first(q @ v.T, own, most).ravel()
                 q = np.repeat(q, most, axis=0)
                 out.append(pd.DataFrame({"query": np.repeat(some["id"].to_numpy(), most), "id": own[best], "score": np.einsum("ij,ij->i", q, v[best])}))
         return pd.concat(out) if out else pd.DataFrame({"query": [], "id": [], "score": []})
@@ -140,12 +155,12 @@ def nearest(
         .groupBy("query", "id")
         .agg(F.max("score").alias("score"))
     )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("query").orderBy(F.round("score", DIGITS).desc(), "id")
     near = near.withColumn("_n", F.row_number().over(best)).where(f"_n <= {k + 1}").drop("_n")
     found = near.join(classes.select("id", "members"), "id").select("query", "score", F.explode("members").alias("vec_id"))
     ask = plain.where("_asks").select(F.col("vec_id").alias("query_id"), "embedding")
     ask = ask.join(classes.where("_asks").select(F.col("id").alias("query"), "embedding"), "embedding").drop("embedding")
-    rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = Window.partitionBy("query_id").orderBy(F.round("score", DIGITS).desc(), "vec_id")
     return (
         ask.join(found, "query").where("query_id <> vec_id").withColumn("rank", F.row_number().over(rank)).where(f"rank <= {k}")
         .select("query_id", "rank", "vec_id", "score")

@@ -41,3 +41,9 @@ def test_equal_vectors_and_odd_rows(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {0: [1, 2, 3, 4, 5], 50: [0, 1, 2, 3, 4], 100: [0, 1, 2, 3, 4]}
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA), "vec_id % 50 = 0").count() == 0
+
+
+def test_ties_between_vectors_of_one_direction_go_to_the_smaller_id(spark):
+    rows = [(k, [0.1 * (k + 1), 0.3 * (k + 1), -0.7 * (k + 1)]) for k in range(30)] + [(k, [1.0, 0.1 * k, 0.0]) for k in range(30, 50)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 50 = 0").orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(k, k) for k in range(1, 6)]
