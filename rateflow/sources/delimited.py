@@ -1,10 +1,9 @@
 """Readers for headerless ``::``-delimited text files.
 
-Rating files (``user::item::rating::ts``) have a fixed number of numeric
-fields, so the CSV reader with a multi-character separator types them
-directly.  Catalogue files (``item::title::genres``) cannot use it: a title
-may itself contain ``::`` and the CSV reader would drop text after a third
-separator, so they are read as lines and cut into exactly three fields.
+Both kinds are read as lines.  Rating lines (``user::item::rating::ts``) follow
+the same rules as raw deliveries, and those that break one are set aside.
+Catalogue lines (``item::title::genres``) are cut into exactly three fields, as a
+title may itself contain ``::``.
 """
 
 from __future__ import annotations
@@ -12,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow import schemas
 from rateflow.functions.columns import digits_to_long, split_fixed, trim_blanks
+from rateflow.operators.parsing import parse_rating_lines
+from rateflow.session import table_path
 
 
-def read_ratings_file(spark: SparkSession, path: str) -> DataFrame:
-    """Typed ratings from ``user::item::rating::ts`` lines."""
-    return (
-        spark.read.schema(schemas.USER_RATINGS)
-        .option("sep", "::")
-        .option("quote", "")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+def read_ratings_file(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Typed ratings from ``user::item::rating::ts`` lines.
+
+    Lines that don't parse are written to ``quarantine``, by default a new table
+    in the shared folder, with the first rule they break: line, problem.
+    """
+    lines = spark.read.text(path).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    parsed = parse_rating_lines(lines)
+    parsed.invalid.drop("line_no").write.parquet(quarantine or table_path(spark, "ratings_file_quarantine"))
+    return parsed.valid.drop("line_no")
 
 
 def read_items_file(spark: SparkSession, path: str) -> DataFrame:

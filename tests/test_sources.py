@@ -14,6 +14,16 @@ def test_ratings_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_malformed_rating_lines_are_set_aside(spark, scratch):
+    path = os.path.join(scratch, "ratings.dat")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("7::42::3.5::946771200\nuserId::movieId::rating::timestamp\n7::42::3.5\n\n8:: 43 ::NaN::1\n 9::43::4.0::2\n")
+    back = read_ratings_file(spark, path, f"{scratch}/bad")
+    assert sorted(map(tuple, back.collect())) == [(7, 42, 3.5, 946771200), (9, 43, 4.0, 2)]
+    bad = {r.line: r.problem for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    assert bad == {"userId::movieId::rating::timestamp": "user_id", "7::42::3.5": "field_count", "": "blank", "8:: 43 ::NaN::1": "rating"}
+
+
 def test_items_keep_separators_in_the_last_field(spark, scratch):
     path = os.path.join(scratch, "items.dat")
     with open(path, "w", encoding="utf-8") as f:
