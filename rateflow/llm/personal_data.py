@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rateflow.llm import char_tagger
 from rateflow.llm.batches import add_columns, chunks, utf8
 from rateflow.llm.char_tagger import WINDOW, Weights
-from rateflow.llm.spans import Span, apart, digest, joined, touched
+from rateflow.llm.spans import Span, apart, digest, finder, joined, touched
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -96,7 +96,8 @@ def _tags(spans: list[Span], start: int) -> np.ndarray:
 def train(docs: DataFrame, max_windows: int = 4_000) -> Weights | None:
     """Fit the tagger to at most ``max_windows`` windows of the corpus, labelled by the patterns.
 
-    The windows are those with the smallest hashes, so reruns agree.  Returns
+    The windows are the distinct ones with the smallest hashes, so reruns agree
+    and a line that is copied often counts once.  Returns
     None, a tagger that adds nothing, if no text holds well-formed data.
     """
 
@@ -106,15 +107,15 @@ def train(docs: DataFrame, max_windows: int = 4_000) -> Weights | None:
             marked = batch.column("text").filter(pa.array(touched(_MARKS[data], at))).to_pylist()
             texts, tags = [], []
             for text in marked:
-                spans = well_formed(text)
+                between = finder(well_formed(text))
                 for a, b in _regions(text):
                     for start in range(a, b, WINDOW):
                         texts.append(text[start : start + WINDOW])
-                        tags.append("".join(map(str, _tags(spans, start))))
+                        tags.append("".join(map(str, _tags(between(start, start + WINDOW), start))))
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(tags, pa.string())], ["window", "tags"])
 
     found = docs.select("text").mapInArrow(windows, "window string, tags string")
-    sample = found.orderBy(F.xxhash64("window"), "window", "tags").limit(max_windows).collect()
+    sample = found.distinct().orderBy(F.xxhash64("window"), "window", "tags").limit(max_windows).collect()
     tags = np.array([[int(t) for t in r.tags] for r in sample], np.int64)
     if not tags.any():
         return None

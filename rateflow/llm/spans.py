@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -22,8 +23,31 @@ def digest(spans: Iterable[Span]) -> str:
 
 def apart(spans: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """The spans that overlap none of the ``taken`` ones."""
-    taken = list(taken)
-    return [s for s in spans if not any(s[1] < t[2] and t[1] < s[2] for t in taken)]
+    starts, ends = [], []  # of stretches that taken spans cover, in order and apart from each other
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def is_free(span: Span) -> bool:
+        at = bisect_right(ends, span[1])  # the first stretch that ends behind the span's start
+        return at == len(ends) or starts[at] >= span[2]
+
+    return [s for s in spans if is_free(s)]
+
+
+def finder(spans: list[Span]) -> Callable[[int, int], list[Span]]:
+    """A function that returns the spans between two places, in their given order, without looking at all of them."""
+    order = sorted(range(len(spans)), key=lambda k: spans[k][1])
+    starts, longest = [spans[k][1] for k in order], max((end - start for _, start, end in spans), default=0)
+
+    def between(low: int, high: int) -> list[Span]:
+        near = sorted(order[bisect_left(starts, low - longest) : bisect_left(starts, high)])
+        return [spans[k] for k in near if spans[k][2] > low]
+
+    return between
 
 
 def touched(mask: np.ndarray, at: np.ndarray) -> np.ndarray:
