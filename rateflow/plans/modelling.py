@@ -160,19 +160,22 @@ LEADERBOARD = [
 ]
 
 
-def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test RMSE of the ten model variants, in order, with the best marked.
+def attach_variants(st: RatingStudy, rows: DataFrame) -> DataFrame:
+    """``rows`` (with user_id, item_id, ts, genres) and every effect column that a leaderboard model uses."""
+    return st.attach(
+        rows.withColumn("week", nearest_sunday("ts")),
+        [("item", "b_i"), ("item_alt", "b_i5"), ("item_reg", "b_i25"), ("user", "b_u"), ("user_reg", "b_u5"),
+         ("week", "b_t"), ("genre", "b_g")],
+    )
+
+
+def leaderboard(st: RatingStudy) -> DataFrame:
+    """position, method, rmse (unrounded) and is_best of the ten model variants.
 
     All terms are attached to the test rows once and the ten errors are
     summed in a single aggregation.
     """
-    st = study_for(spark, base_dir)
-    rows = st.test.select("user_id", "item_id", "rating", "ts", "genres").withColumn("week", nearest_sunday("ts"))
-    scored = st.attach(
-        rows,
-        [("item", "b_i"), ("item_alt", "b_i5"), ("item_reg", "b_i25"), ("user", "b_u"), ("user_reg", "b_u5"),
-         ("week", "b_t"), ("genre", "b_g")],
-    )
+    scored = attach_variants(st, st.test.select("user_id", "item_id", "rating", "ts", "genres"))
     aggs = []
     for k, (_, cols) in enumerate(LEADERBOARD):
         p = prediction(st.mu, cols)
@@ -182,8 +185,12 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{k + 1}, '{name}', if(u{k} = 0, sqrt(m{k}), cast(null as double))" for k, (name, _) in enumerate(LEADERBOARD)
     )
     board = sums.selectExpr(f"stack({len(LEADERBOARD)}, {stack}) as (position, method, rmse)")
-    board = board.withColumn("position", F.col("position").cast("int"))
-    return publish(mark_best(board, "rmse", "position", digits=None), ["position", "method", "rmse", "is_best"])
+    return mark_best(board.withColumn("position", F.col("position").cast("int")), "rmse", "position", digits=None)
+
+
+def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of the ten model variants, in order, with the best marked."""
+    return publish(leaderboard(study_for(spark, base_dir)), ["position", "method", "rmse", "is_best"])
 
 
 def sweep_item_lambda(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def run_to_end(stream: DataFrame, folder: str, handler, output_mode: str = "appe
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -106,7 +106,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list
     """
     rows = spark.read.parquet(path).select(*keys, *values, "batch")
     snapshots = f"{path}_snapshots"
-    if _exists(spark, snapshots):
+    if folder_exists(spark, snapshots):
         snap = spark.read.parquet(snapshots)
         upto = snap.agg(F.max("upto")).first()[0]
         newest = snap.where(F.col("upto") == upto).select(*keys, *values, F.col("upto").alias("batch"))
@@ -127,7 +127,7 @@ def compact_sink(spark: SparkSession, path: str, keys: list[str], values: list[s
     if upto is None:
         return
     target = f"{path}_snapshots/upto={upto}"
-    if _exists(spark, target):
+    if folder_exists(spark, target):
         return
     latest_per_key(spark, path, keys, values).write.parquet(target)
 
