@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.joins import lookup, require_unique
-from rateflow.operators.parsing import Parsed
+from rateflow.operators.parsing import Parsed, catalogue_fields, rating_fields
 from rateflow.operators.parsing import parse_catalogue_lines as parse_catalogue
 from rateflow.operators.parsing import parse_rating_lines as parse_ratings
 from rateflow.operators.quality import catalogue_problems, rating_checks
@@ -54,11 +54,20 @@ def parse_catalogue_lines(spark: SparkSession, base_dir: str, quarantine: str |
     return parsed.valid
 
 
-def _delivery_id(*lines: DataFrame) -> str:
-    """A name made of the delivery's content: the same lines give the same name wherever they arrive."""
-    digest = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))
-    parts = [df.agg(F.count(F.lit(1)), F.coalesce(digest, F.lit(0))).first() for df in lines]
-    return "-".join(f"{n}.{total}" for n, total in parts).replace(".-", ".m")
+def _parse_once(spark: SparkSession, fields: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write parsed lines as a table with one folder for each problem; return the valid ones and a name for the lines.
+
+    The name comes from the lines' content: the same lines have the same name
+    wherever they arrive.  It and the line counts are taken while the table is written.
+    """
+    seen, path = Observation(), table_path(spark, name)
+    digest = F.coalesce(F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")), F.lit(0))
+    watched = fields.observe(seen, F.count(F.lit(1)).alias("lines"), F.count("problem").alias("invalid"), digest.alias("digest"))
+    kept = watched.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
+    table = write_table(kept, spark, name, path, partition_by="problem")
+    n, invalid = seen.get["lines"], seen.get["invalid"]
+    log.info("%d valid lines; %d invalid ones are in %s, by problem", n - invalid, invalid, path)
+    return table.where(F.col("problem").isNull()), f"{n}.{seen.get['digest']}"
 
 
 def ingest_raw_delivery(
@@ -71,22 +80,18 @@ def ingest_raw_delivery(
     makes a rerun replace only that delivery's own folder (written by an
     earlier run of this job), so nothing is lost or doubled.
     """
-    rating_lines = read_lines(spark, base_dir, "rating_lines")
-    catalogue_lines = read_lines(spark, base_dir, "catalogue_lines")
-    ratings = parse_ratings(rating_lines)
-    items = parse_catalogue(catalogue_lines)
-    _quarantine(ratings, table_path(spark, "delivery_rating_quarantine"))
-    _quarantine(items, table_path(spark, "delivery_catalogue_quarantine"))
-
-    catalogue = items.valid.select("item_id", "title", "genres").distinct()
+    ratings, ratings_name = _parse_once(spark, rating_fields(read_lines(spark, base_dir, "rating_lines")), "delivery_ratings")
+    items, items_name = _parse_once(spark, catalogue_fields(read_lines(spark, base_dir, "catalogue_lines")), "delivery_catalogue")
+
+    catalogue = items.select("item_id", "title", "genres").distinct()
     require_unique(catalogue, "item_id", "delivery catalogue")
-    enriched = lookup(ratings.valid, catalogue, "item_id", "left").select(
+    enriched = lookup(ratings, catalogue, "item_id", "left").select(
         "line_no", "user_id", "item_id", "rating", "ts", "title", "genres"
     )
     enriched = write_table(enriched, spark, "delivery_enriched")
 
     target = history or f"{durable_root(spark)}/rating_history"
-    tag = delivery or _delivery_id(rating_lines, catalogue_lines)
+    tag = delivery or f"{ratings_name}-{items_name}".replace(".-", ".m")
     (
         enriched.select("user_id", "item_id", "rating", "ts", F.lit(tag).alias("delivery"))
         .write.mode("overwrite")
