@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.llm.batches import LOWER, add_columns, chunks, utf8
+from rateflow.session import checkpoint
 
 #: Length of the shared character sequences that are counted.
 Q = 10
@@ -136,9 +137,9 @@ def search(data: np.ndarray, at: np.ndarray, known: Passages) -> tuple[np.ndarra
         return none
     text, at = fold(data, at)
     h = _hashes(text)
-    bits = max(16, min(24, len(known.grams).bit_length() + 4))
-    shift = np.uint64(64 - bits)
-    seen = np.zeros(1 << bits, bool)
+    size = max(16, min(24, len(known.grams).bit_length() + 4))
+    shift = np.uint64(64 - size)
+    seen = np.zeros(1 << size, bool)
     seen[known.grams >> shift] = True
     hit = np.flatnonzero(seen[h >> shift])
     gram = np.minimum(np.searchsorted(known.grams, h[hit]), len(known.grams) - 1)
@@ -161,12 +162,14 @@ def search(data: np.ndarray, at: np.ndarray, known: Passages) -> tuple[np.ndarra
         passage = known.passage[occurrence]
         diagonal = hit[part][each] - at[doc[part]][each] - known.position[occurrence] + PASSAGE
         band = diagonal // known.band[passage]
-        key = (doc[part][each] * len(known.texts) + passage) << 32 | band
+        # The band takes as few bits as it needs, plus one for the band before the first.
+        bits = int(band.max(initial=0) + 1).bit_length()
+        key = (doc[part][each] * len(known.texts) + passage) << bits | (band + 1)
         # A band and the one before it overlap by half, so each hit counts in both.
         keys, count = np.unique(np.concatenate((key, key - 1)), return_counts=True)
-        passage = (keys >> 32) % len(known.texts)
+        passage = (keys >> bits) % len(known.texts)
         full = count >= known.least[passage]
-        found.append((keys[full] >> 32, keys[full] & 0xFFFFFFFF))
+        found.append((keys[full] >> bits, (keys[full] & (1 << bits) - 1) - 1))
         start = stop
     if not found:
         return none
@@ -192,8 +195,8 @@ def search(data: np.ndarray, at: np.ndarray, known: Passages) -> tuple[np.ndarra
     return doc[new], item[new], edits[new]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, Passages]]:
-    """Item ids and index of the benchmark, block by block; each block's size is bounded."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, Passages, bool]]:
+    """Item ids and index of the benchmark, block by block, and whether it is the only one; each block's size is bounded."""
     items = benchmark.where("text is not null").select("item_id", "text")
     own = F.octet_length("text").cast("long")
     indexed = F.when(own > PASSAGE, own * (PASSAGE // STEP)).otherwise(own)  # passages of long items overlap
@@ -201,7 +204,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, Pass
     n = -(-size // block_bytes)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).orderBy("item_id").collect()
-        yield [r.item_id for r in rows], index([r.text for r in rows])
+        yield [r.item_id for r in rows], index([r.text for r in rows]), n == 1
 
 
 def matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -226,7 +229,10 @@ def matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTE
 
     schema = "doc_id bigint, item_id bigint, edits bigint"
     texts = docs.select("doc_id", "text")
-    found = [texts.mapInArrow(finder(ids, known), schema) for ids, known in _blocks(benchmark, block_bytes)]
+    found = []
+    for ids, known, alone in _blocks(benchmark, block_bytes):
+        part = texts.mapInArrow(finder(ids, known), schema)
+        found.append(part if alone else checkpoint(part))  # one of several is done with before the next is indexed
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
@@ -241,6 +247,7 @@ def without_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
         return compute
 
-    for _, known in _blocks(benchmark, block_bytes):
+    for _, known, alone in _blocks(benchmark, block_bytes):
         docs = add_columns(docs, "text", "_kept boolean", clean(known), keep_if="_kept")
+        docs = docs if alone else checkpoint(docs)  # the driver holds one block's index at a time
     return docs

@@ -5,12 +5,14 @@ ways to cut the name, the one whose words are most probable.  A multinomial
 naive Bayes classifier then weighs the words of host and path.  It is trained on
 the urls themselves, those with a word from a short list of unwanted topics as
 one class and the rest as the other, so words that keep such company count too.
+The words of both models are tables, joined to the names to be split and judged:
+every word counts, however rare.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.llm.batches import add_columns
+from rateflow.session import write_table
 
 #: Words of unwanted topics: gambling, adult content, dubious medicine and loans, spam and advertising.
 UNWANTED = frozenset(
@@ -28,20 +31,21 @@ UNWANTED = frozenset(
 #: Everyday words that host names are made of, beside those that the pages use.
 COMMON = "blog shop news mail home free best web site online store the my win farm track media tech world book games music video photo health".split()
 
-_PIECE = re.compile(r"[^\W\d_]+")
+#: Longest word that a name is split into.
+LONGEST = 24
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Log10 probabilities of words for splitting, and log odds of words for judging."""
+    """Log10 probabilities of words for splitting, and log odds of words for judging; both tables hold every word."""
 
-    words: dict[str, float]
+    words: DataFrame  # word, value
     unknown: float
-    odds: dict[str, float]
+    odds: DataFrame  # word, odds
     prior: float
 
 
-def split(name: str, words: dict[str, float], unknown: float, longest: int = 24) -> list[str]:
+def split(name: str, words: dict[str, float], unknown: float, longest: int = LONGEST) -> list[str]:
     """Cut a name into its most probable words; an unknown word costs more the longer it is."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
@@ -59,12 +63,6 @@ def split(name: str, words: dict[str, float], unknown: float, longest: int = 24)
     return out[::-1]
 
 
-def tokens(host: str, path: str, words: dict[str, float], unknown: float) -> list[str]:
-    """The words of a url: host names split, path pieces as they are and split."""
-    found = [w for piece in _PIECE.findall(host) for w in split(piece, words, unknown)]
-    return found + [w for piece in _PIECE.findall(path.lower()) for w in split(piece, words, unknown)]
-
-
 def parts(urls: DataFrame) -> DataFrame:
     """``urls`` with host (A-Z lower-cased) and path; both are empty for a null url and one without ``://``."""
     after = lambda group: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
@@ -72,49 +70,64 @@ def parts(urls: DataFrame) -> DataFrame:
     return urls.withColumns({"host": F.translate(after(1), upper, upper.lower()), "path": after(2)})
 
 
-def _tokened(named: DataFrame, words: dict[str, float], unknown: float, judge=None) -> DataFrame:
-    """``named`` with the tokens of each url, or with what ``judge`` makes of them."""
+def _split_all(names: DataFrame, words: DataFrame, unknown: float) -> DataFrame:
+    """Distinct names (column piece) and the words that each is cut into.
 
-    def compute(part: pa.RecordBatch) -> list:
-        known: dict[tuple[str, str], object] = {}
-        out = []
-        for url in zip(part.column("host").to_pylist(), part.column("path").to_pylist(), strict=True):
-            if url not in known:
-                found = tokens(*url, words, unknown)
-                known[url] = judge(found) if judge else found
-            out.append(known[url])
-        return [out]
+    Every part of a name that may be a word is looked up in the table of words,
+    so no task or driver needs to hold that table.
+    """
 
-    return add_columns(named, "path", "blocked boolean" if judge else "tokens array<string>", compute)
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, name in zip(batch.column("key").to_pylist(), batch.column("piece").to_pylist(), strict=True):
+                for at in range(0, len(name), 4_096):
+                    found = {name[i:j] for i in range(at, min(at + 4_096, len(name))) for j in range(i + 1, min(i + LONGEST, len(name)) + 1)}
+                    yield pa.RecordBatch.from_arrays([pa.array([key] * len(found), pa.int64()), pa.array(list(found))], ["key", "word"])
 
+    # Two names with one hash would only be offered each other's words, which they do not hold.
+    keyed = names.select("piece", F.xxhash64("piece").alias("key"))
+    held = keyed.mapInArrow(candidates, "key bigint, word string").join(words, "word")
+    offered = held.groupBy("key").agg(F.collect_set(F.struct("word", "value")).alias("values"))
 
-def train(pages: DataFrame, vocabulary: int = 20_000) -> UrlModel:
-    """Fit both models to ``pages`` (url, html): word counts from all titles, classes from all urls.
+    def cut(part: pa.RecordBatch) -> list:
+        values = [{v["word"]: v["value"] for v in row or ()} for row in part.column("values").to_pylist()]
+        return [[split(name, known, unknown) for name, known in zip(part.column("piece").to_pylist(), values, strict=True)]]
 
-    Each model keeps its ``vocabulary`` most frequent words at most.
-    """
+    return add_columns(keyed.join(offered, "key", "left"), "piece", "tokens array<string>", cut).select("piece", "tokens")
+
+
+def _tokened(located: DataFrame, words: DataFrame, unknown: float) -> DataFrame:
+    """Distinct host and path, n (the urls that have them), and their tokens: all names split into words."""
+    pieces = F.array_remove(F.split(F.lower(F.concat_ws(" ", "host", "path")), r"[^\p{L}]+"), "")
+    urls = located.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
+    named = urls.select("host", "path", "n", F.explode_outer(pieces).alias("piece"))
+    cut = _split_all(named.where("piece is not null").select("piece").distinct(), words, unknown)
+    return named.join(cut, "piece", "left").groupBy("host", "path", "n").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+
+
+def train(pages: DataFrame) -> UrlModel:
+    """Fit both models to ``pages`` (url, html): word counts from all titles, classes from all urls."""
+    spark = pages.sparkSession
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
-    used = pages.select(F.explode(F.split(title, r"[^\p{L}]+")).alias("word")).where("length(word) between 1 and 24")
-    top = used.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).collect()
-    counts = {r.word: r["count"] for r in top}
-    typical = max(10, sum(counts.values()) // 2_000)
-    for word in (*UNWANTED, *COMMON, "example", "com", "net", "org", "www"):
-        counts[word] = max(counts.get(word, 0), typical)
-    total = sum(counts.values())
-    words, unknown = {w: math.log10(n / total) for w, n in counts.items()}, -math.log10(total) - 1
-    found = _tokened(parts(pages.select("url")), words, unknown)
-    marked = found.withColumn("unwanted", F.arrays_overlap("tokens", F.array(*map(F.lit, sorted(UNWANTED)))))
-    sizes = {r.unwanted: r["count"] for r in marked.groupBy("unwanted").count().collect()}
-    seen = marked.select("unwanted", F.explode("tokens").alias("word")).groupBy("word").agg(
-        F.count(F.when(F.col("unwanted"), 1)).alias("bad"), F.count(F.when(~F.col("unwanted"), 1)).alias("good")
-    )
-    bad, good = seen.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
-    kept = seen.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(vocabulary).collect()
-    size = len(kept) + 1
-    odds = {r.word: math.log((r.bad + 1) / (bad + size)) - math.log((r.good + 1) / (good + size)) for r in kept}
-    for word in UNWANTED:  # no url that holds one is in the other class
-        odds.setdefault(word, math.log((good + size) / (bad + size)) + 3)
-    return UrlModel(words, unknown, odds, math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)))
+    used = pages.select(F.explode(F.split(title, r"[^\p{L}]+")).alias("word")).where(f"length(word) between 1 and {LONGEST}")
+    counts = write_table(used.groupBy("word").agg(F.count(F.lit(1)).alias("n")), spark, "title-words")
+    typical = max(10, (counts.agg(F.sum("n")).first()[0] or 0) // 2_000)
+    common = [(w, typical) for w in sorted({*UNWANTED, *COMMON, "example", "com", "net", "org", "www"})]
+    raised = counts.unionByName(spark.createDataFrame(common, "word string, n bigint")).groupBy("word").agg(F.max("n").alias("n"))
+    total = raised.agg(F.sum("n")).first()[0]
+    words, unknown = raised.select("word", F.log10(F.col("n") / total).alias("value")), -math.log10(total) - 1
+
+    unwanted = F.arrays_overlap("tokens", F.array(*map(F.lit, sorted(UNWANTED)))).alias("unwanted")
+    marked = write_table(_tokened(parts(pages.select("url")), words, unknown).select("n", "tokens", unwanted), spark, "url-words")
+    sizes = {r.unwanted: r.n for r in marked.groupBy("unwanted").agg(F.sum("n").alias("n")).collect()}
+    times = lambda is_bad: F.sum(F.when(F.col("unwanted") == is_bad, F.col("n")).otherwise(0))
+    seen = marked.select("n", "unwanted", F.explode("tokens").alias("word")).groupBy("word").agg(times(True).alias("bad"), times(False).alias("good"))
+    seen = write_table(seen, spark, "url-word-counts")
+    bad, good, size = (x or 0 for x in seen.agg(F.sum("bad"), F.sum("good"), F.count(F.lit(1)) + 1).first())
+    odds = seen.select("word", (F.log((F.col("bad") + 1) / (bad + size)) - F.log((F.col("good") + 1) / (good + size))).alias("odds"))
+    never_good = math.log((good + size) / (bad + size)) + 3  # no url that holds an unwanted word is in the other class
+    unseen = spark.createDataFrame([(w, never_good) for w in sorted(UNWANTED)], "word string, odds double").join(seen, "word", "left_anti")
+    return UrlModel(words, unknown, odds.unionByName(unseen), math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)))
 
 
 def judge(urls: DataFrame, model: UrlModel, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -124,10 +137,13 @@ def judge(urls: DataFrame, model: UrlModel, rules: list[tuple[str, str, str]]) -
     url's path starts with the rule's, and the longest rule that fits decides.
     Urls that no rule fits have a null rule and the classifier's verdict.
     """
-    blocked = lambda found: model.prior + sum(model.odds.get(w, 0.0) for w in found) > 0
-    judged = _tokened(parts(urls), model.words, model.unknown, blocked)
-    rule, verdict = F.lit(None).cast("string"), F.when(F.col("blocked"), "block").otherwise("allow")
+    located = parts(urls)
+    tokens = _tokened(located, model.words, model.unknown).select("host", "path", F.explode("tokens").alias("word"))
+    weighed = tokens.join(model.odds, "word").groupBy("host", "path").agg(F.sum("odds").alias("_odds"))
+    judged = located.join(weighed, ["host", "path"], "left").select(*[located[c] for c in located.columns], "_odds")
+    blocked = F.round(F.coalesce("_odds", F.lit(0.0)) + model.prior, 9) > 0  # whatever the order of the sum
+    rule, verdict = F.lit(None).cast("string"), F.when(blocked, "block").otherwise("allow")
     for decision, host, path in sorted(rules, key=lambda r: (len(r[1] + r[2]), r)):  # a longer rule replaces shorter ones
         fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
         rule, verdict = F.when(fits, host + path).otherwise(rule), F.when(fits, decision).otherwise(verdict)
-    return judged.withColumns({"rule": rule, "verdict": verdict}).drop("blocked")
+    return judged.withColumns({"rule": rule, "verdict": verdict}).drop("_odds")

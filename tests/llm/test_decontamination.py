@@ -75,3 +75,14 @@ def test_odd_rows(spark, odd_documents, items):
     kept = decontamination.without_matches(odd_documents, bench)
     assert kept.columns == odd_documents.columns
     assert kept.count() == odd_documents.count() - len({r.doc_id for r in found})
+
+
+def test_blocks_find_what_one_index_finds(documents, spark):
+    rng = random.Random(4)
+    items = ["".join(rng.choices("abcdefgh ij", k=rng.choice([15, 60, 500]))) for _ in range(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents([f"before {item} after" if k % 3 else "something else" for k, item in enumerate(items)])
+    every = lambda size: sorted(map(tuple, decontamination.matches(docs, benchmark, size).collect()))
+    assert len(every(10_000_000)) >= 20 and every(10_000_000) == every(20_000)
+    kept = lambda size: sorted(r.doc_id for r in decontamination.without_matches(docs, benchmark, size).collect())
+    assert kept(20_000) == kept(10_000_000) == list(range(0, 30, 3))

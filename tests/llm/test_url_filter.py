@@ -33,6 +33,24 @@ def test_rules_and_classifier(spark):
     assert (got[3].host, got[3].path, got[7].host, got[8].path, got[9].host) == ("shop.com", "/en/", "", "", "net")
 
 
+def test_rare_words_count(spark):
+    """Made-up urls: a word that is rarer than 21,000 others splits names and decides."""
+    letters = "bcdfghjklm"
+    filler = ["".join(letters[int(d)] for d in f"{k:05d}") for k in range(21_000)]
+    rows = [(k, "http://garden/" + "/".join(filler[k % 100 :: 100]), " ".join(["<title>", *filler[k % 100 :: 100], "</title>"])) for k in range(300)]
+    rows += [(500 + k, "http://quixzy-casino/", "<title>quixzy</title>") for k in range(2)]
+    asked = [(1_000, "http://quixzyquixzy/"), (1_001, "http://garden/"), (1_002, "http://garden/" + "y" * 9_000)]
+    model = url_filter.train(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = url_filter.judge(spark.createDataFrame(asked, "page_id long, url string"), model, []).collect()
+    assert {r.page_id: r.verdict for r in got} == {1_000: "block", 1_001: "allow", 1_002: "allow"}
+
+
+def test_columns_of_the_same_names(spark):
+    df = spark.createDataFrame([(1, "http://a.com/b", "<title>a</title>", 5, "x"), (1, "http://a.com/b", None, 6, "y")], "page_id long, url string, html string, n long, word string")
+    got = url_filter.judge(df, url_filter.train(df), RULES).collect()
+    assert sorted((r.page_id, r.n, r.word, r.host) for r in got) == [(1, 5, "x", "a.com"), (1, 6, "y", "a.com")]
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_filter.judge(df, url_filter.train(df), RULES).count() == 0
