@@ -40,8 +40,8 @@ _MARKS[[ord("@"), *range(ord("0"), ord("9") + 1)]] = True
 #: Characters read on either side of an ``@`` or a digit.
 AROUND = 24
 
-#: Digits that a span found by the tagger alone must have, unless it holds an ``@``.
-LEAST_DIGITS = 7
+#: Digits that a span found by the tagger alone must have, unless it holds an ``@``: an IP address has four parts.
+LEAST_DIGITS = {"email": 7, "ip": 4, "card": 7, "phone": 7}
 
 
 def _luhn(digits: str) -> bool:
@@ -93,12 +93,22 @@ def _tags(spans: list[Span], start: int) -> np.ndarray:
     return tags
 
 
+def _spaced(window: str, tags: list[int]) -> tuple[str, list[int]]:
+    """The window with spaces around every dot and ``@`` of its addresses, and its tags."""
+    text, tagged = [], []
+    for c, tag in zip(window.ljust(WINDOW), tags, strict=True):
+        is_spaced = c in ".@" and KINDS[(tag - 1) // 2] in ("email", "ip") if tag else False
+        text.append(f" {c} " if is_spaced else c)
+        tagged += [tag] * (3 if is_spaced else 1)
+    return "".join(text)[:WINDOW], tagged[:WINDOW]
+
+
 def train(docs: DataFrame, max_windows: int = 4_000) -> Weights | None:
     """Fit the tagger to at most ``max_windows`` windows of the corpus, labelled by the patterns.
 
     The windows are the distinct ones with the smallest hashes, so reruns agree
-    and a line that is copied often counts once.  Returns
-    None, a tagger that adds nothing, if no text holds well-formed data.
+    and a line that is copied often counts once.  Those with addresses are also
+    learned with spaces inside these, which no pattern finds.  Returns None, a tagger that adds nothing, if no text holds well-formed data.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +126,12 @@ def train(docs: DataFrame, max_windows: int = 4_000) -> Weights | None:
 
     found = docs.select("text").mapInArrow(windows, "window string, tags string")
     sample = found.distinct().orderBy(F.xxhash64("window"), "window", "tags").limit(max_windows).collect()
-    tags = np.array([[int(t) for t in r.tags] for r in sample], np.int64)
+    labelled = [(r.window, [int(t) for t in r.tags]) for r in sample]
+    labelled += [more for w, tags in labelled if any(tags) and (more := _spaced(w, tags))[0].rstrip() != w.rstrip()]
+    tags = np.array([tags for _, tags in labelled], np.int64)
     if not tags.any():
         return None
-    return char_tagger.train([r.window for r in sample], tags, 2 * len(KINDS) + 1)
+    return char_tagger.train([w for w, _ in labelled], tags, 2 * len(KINDS) + 1)
 
 
 def find(texts: list[str], tagger: Weights | None) -> list[tuple[list[Span], list[Span]]]:
@@ -145,7 +157,7 @@ def find(texts: list[str], tagger: Weights | None) -> list[tuple[list[Span], lis
             if tag := int(kind[s]):
                 value = texts[k][a + s : a + e]
                 s, e, value = s + len(value) - len(value.lstrip()), e - len(value) + len(value.rstrip()), value.strip()
-                if "@" in value or len(_NOT_DIGIT.sub("", value)) >= LEAST_DIGITS:
+                if "@" in value or len(_NOT_DIGIT.sub("", value)) >= LEAST_DIGITS[KINDS[tag - 1]]:
                     added[k].append((f"likely_{KINDS[tag - 1]}", int(a + s), int(a + e)))
     order = [f"likely_{k}" for k in KINDS]
     return [

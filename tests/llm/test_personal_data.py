@@ -41,6 +41,18 @@ def test_tagger_finds_values_that_the_patterns_miss(documents):
         assert len(base) == 1 and not any(a < base[0][2] and base[0][1] < b for _, a, b in more)
 
 
+def test_spaced_addresses_are_found(documents):
+    rng = random.Random(8)
+    ip = lambda dot: dot.join(str(rng.randint(0, 255)) for _ in range(4))
+    texts = [f"{_letters(rng, 9)} from {ip('.')} {_letters(rng, 12)} {rng.randint(1, 9999)} {_letters(rng, 5)}" for _ in range(1_500)]
+    tagger = personal_data.train(documents(texts))
+    hidden = [f"{_letters(rng, 9)} from {text} {_letters(rng, 12)}" for text in ["10 . 0 . 0 . 1", *(ip(" . ") for _ in range(59))]]
+    found = [[t[a:b] for _, a, b in more] for t, (_, more) in zip(hidden, personal_data.find(hidden, tagger), strict=True)]
+    assert found[0] == ["10 . 0 . 0 . 1"] and sum(len(f) == 1 for f in found) >= 50
+    plain = [f"{_letters(rng, 9)} paid {rng.randint(1, 9999)} {_letters(rng, 12)}" for _ in range(100)]
+    assert sum(bool(more) for _, more in personal_data.find(plain, tagger)) <= 2
+
+
 def test_tagger_decodes_the_best_path():
     rng = np.random.default_rng(7)
     windows = ["".join(rng.choice(list("ab@ "), 64)) for _ in range(300)]
