@@ -148,7 +148,8 @@ def find(texts: list[str], tagger: Weights | None) -> list[tuple[list[Span], lis
     tags = char_tagger.decode(tagger, windows)
     added: list[list[Span]] = [[] for _ in texts]
     quarter = WINDOW // 4
-    for (k, a, b, first), (*_, after) in zip(regions, [*regions[1:], (0, 0, 0, len(windows))], strict=True):
+    ends = [first for *_, first in regions[1:]] + [len(windows)] * bool(regions)
+    for (k, a, b, first), after in zip(regions, ends, strict=True):
         own = [row[0 if i == 0 else quarter : 3 * quarter if i < after - first - 1 else WINDOW] for i, row in enumerate(tags[first:after])]
         line = np.concatenate(own)[: b - a]
         kind = (line + 1) // 2

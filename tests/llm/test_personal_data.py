@@ -24,6 +24,12 @@ def test_spans_count_code_points(documents):
     assert row.spans == "email:3:17" and row.base_sha256 == hashlib.sha256(b"email:3:17").hexdigest()
 
 
+def test_texts_without_digits_or_at_signs_hold_nothing():
+    tagger = char_tagger.train(["x"], np.zeros((1, char_tagger.WINDOW), np.int64), 9, steps=1)
+    assert personal_data.find([], tagger) == []
+    assert personal_data.find(["only words", ""], tagger) == [([], []), ([], [])]
+
+
 def _letters(rng, n):
     return "".join(rng.choices("abcdefghijklmnop", k=n))
 
