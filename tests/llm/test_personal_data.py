@@ -30,6 +30,12 @@ def test_texts_without_digits_or_at_signs_hold_nothing():
     assert personal_data.find(["only words", ""], tagger) == [([], []), ([], [])]
 
 
+def test_report_of_documents_without_digits_or_at_signs(documents):
+    tagger = char_tagger.train(["x"], np.zeros((1, char_tagger.WINDOW), np.int64), 9, steps=1)
+    rows = personal_data.report(documents(["only words", "", None]), tagger).collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone, r.spans) for r in rows] == [(0, 0, 0, 0, "")] * 3
+
+
 def _letters(rng, n):
     return "".join(rng.choices("abcdefghijklmnop", k=n))
 
