@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 
 from rateflow.session import write_table
 
+# Every table here grows with the distinct words and is far smaller in its files
+# than in memory, so the joins ask for a merge: a broadcast, chosen by file size,
+# would gather hundreds of megabytes in the driver.
+
 LETTERS = "[A-Za-zÀ-ÿ]"
 
 #: Distinct words a task gathers before it passes their counts on.
@@ -168,7 +172,7 @@ def _step(frontier: DataFrame, trie: DataFrame) -> DataFrame:
     size, rest, used = F.length("label"), F.col("rest"), F.col("used")
     # The edge spells as many letters of the word as it holds, or one fewer; all that are left where a word ends.
     left = F.length(rest)
-    met = frontier.join(trie, "node").where((left >= size - 1) & (F.col("near").isNull() | (left <= size)))
+    met = frontier.join(trie.hint("merge"), "node").where((left >= size - 1) & (F.col("near").isNull() | (left <= size)))
     moved = met.select("*", F.explode(F.array(size, size - 1)).alias("used")).where(left >= used)
     edits = _edits(F.col("label"), F.left("rest", used))
     moved = moved.select(
@@ -215,7 +219,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = write_table(forms.select("word", F.col("form").alias("root")), spark, "roots")
     while True:
         on = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = write_table(roots.join(on, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"), spark, "roots")
+        moved = write_table(roots.join(on.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"), spark, "roots")
         roots = moved.drop("further")
         if moved.where("further is not null").isEmpty():
             return roots
@@ -239,7 +243,7 @@ def variants(docs: DataFrame, least_letters: int = 7, least_count: int = 2, rati
     near = near_pairs(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     takes = -F.col("best.less") >= F.col("n") * ratio
     judged = write_table(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word",
             F.when(takes, F.col("best.form")).alias("form"),
             "n",
@@ -250,4 +254,4 @@ def variants(docs: DataFrame, least_letters: int = 7, least_count: int = 2, rati
         "variants",
     )
     roots = _roots(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

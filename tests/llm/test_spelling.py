@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 from rateflow.llm import spelling
+from rateflow.session import write_table
 
 
 def one_apart(a, b):
@@ -45,6 +46,13 @@ def test_near_pairs_match_all_pairs(spark):
     assert all(r.n == len(r.word) and r.near_n == len(r.near) for r in found)
 
 
+def test_words_are_never_broadcast(spark, capsys):
+    words = write_table(spark.createDataFrame([("wonderful", 20), ("wonderfull", 2)], "word string, n long"), spark, "words")
+    spelling._step(spelling._starts(words), write_table(spelling.edges(words), spark, "trie")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forms_and_roots(spark, documents):
     # Invented words: each form is ten times as frequent as the word it corrects; ties go to the smaller one.
     counts = {"wonderful": 200, "wonderfull": 20, "wondrfull": 2, "telephone": 30, "telephane": 30, "telephine": 3, "singular": 5}
