@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from rateflow.operators import similarity
 from rateflow.operators.segments import level_runs
 from rateflow.operators.similarity import most_similar
 from rateflow.operators.timelines import STRETCH, add_earlier, join_sessions, session_pieces
@@ -37,6 +38,14 @@ def test_most_similar_sets_match_all_pairs(spark, k, sample):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_most_similar_sets_that_share_every_member(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "WIDTH", 7)  # more blocks than asked for
+    rows = spark.range(40).selectExpr("id as set").crossJoin(spark.range(30).selectExpr("id as member"))
+    got = similarity.most_similar(rows, 3, 2).collect()
+    want = [(a, rank, b, 30, 1.0) for a in range(40) for rank, b in enumerate([b for b in range(4) if b != a][:3], 1)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_features_see_only_smaller_times(spark, ratings):
     got = add_earlier(spark.createDataFrame(ratings, RATINGS), "item_id", "item").collect()
     want = []
