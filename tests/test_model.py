@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rateflow.operators.effects import effect_sums, global_mean, prediction, rmse_summary, shrink
 from rateflow.operators.joins import lookup
 from rateflow.operators.tuning import mark_best, sweep_item_penalty, sweep_shared_penalty
+from rateflow.plans.study import RatingStudy
 
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 2.0), (3, 10, 4.5), (3, 20, 2.5)]
 TEST = [(2, 20, 3.0), (1, 30, 2.0)]
@@ -134,3 +135,12 @@ def test_fit_effect_and_attach_terms(frames):
     rows = test.withColumn("g", F.lit(None).cast("string"))
     out = attach_terms(rows, [Term("item_id", "b_i", items), Term("g", "b_g", genres, null_safe=True)])
     assert all(r.b_g == 0.5 for r in out.collect())
+
+
+def test_splits_are_stored_without_texts(spark, sf0001):
+    st = RatingStudy.from_tables(spark, sf0001)
+    for stored in (st.holdout, st.tuning):
+        assert stored.columns == ["user_id", "item_id", "rating", "ts", "split", "reason"]
+    named = st.described(st.test)
+    assert named.columns[-2:] == ["title", "genres"] and named.count() == st.test.count()
+    assert named.join(st.catalogue, ["item_id", "title"]).count() == named.where("title is not null").count() > 0
