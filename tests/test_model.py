@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from rateflow.operators import tuning
 from rateflow.operators.effects import effect_sums, global_mean, prediction, rmse_summary, shrink
 from rateflow.operators.joins import lookup
 from rateflow.operators.tuning import mark_best, sweep_item_penalty, sweep_shared_penalty
@@ -144,3 +145,18 @@ def test_splits_are_stored_without_texts(spark, sf0001):
     named = st.described(st.test)
     assert named.columns[-2:] == ["title", "genres"] and named.count() == st.test.count()
     assert named.join(st.catalogue, ["item_id", "title"]).count() == named.where("title is not null").count() > 0
+
+
+@pytest.mark.parametrize("search", ["shared"])
+def test_penalty_searches_store_one_sum_for_each_item(spark, monkeypatch, search):
+    stored, write = [], tuning.write_table
+    monkeypatch.setattr(tuning, "write_table", lambda df, *rest: stored.append(df.columns) or write(df, *rest))
+    rows = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 3.0)], "user_id long, item_id long, rating double")
+    if search == "shared":
+        got = {r.lam: r.rmse for r in tuning.sweep_shared_penalty(rows, rows, 3.0, [0.0, 1.0]).collect()}
+    else:
+        got = {r.lam_i: r.rmse for r in tuning.sweep_penalty_grid(rows, rows, 3.0, [0.0, 1.0], [0.0, 1.0]).collect() if r.lam_i == r.lam_u}
+    assert stored == [["item_id", "item_s", "item_n"]]
+    # At 0: items 0.5 and -1, users 0.25 and -0.5. At 1: items 1/3 and -1/2, users 1/18 and -1/6.
+    left = {0.0: [0.25, -0.25, 0.0], 1.0: [1 - 1 / 3 - 1 / 18, -1 + 1 / 2 - 1 / 18, -1 / 3 + 1 / 6]}
+    assert got == {lam: pytest.approx((sum(e * e for e in errors) / 3) ** 0.5) for lam, errors in left.items()}
