@@ -147,7 +147,7 @@ def test_splits_are_stored_without_texts(spark, sf0001):
     assert named.join(st.catalogue, ["item_id", "title"]).count() == named.where("title is not null").count() > 0
 
 
-@pytest.mark.parametrize("search", ["shared"])
+@pytest.mark.parametrize("search", ["shared", "pairs"])
 def test_penalty_searches_store_one_sum_for_each_item(spark, monkeypatch, search):
     stored, write = [], tuning.write_table
     monkeypatch.setattr(tuning, "write_table", lambda df, *rest: stored.append(df.columns) or write(df, *rest))
