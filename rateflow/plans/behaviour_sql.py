@@ -24,6 +24,6 @@ WINDOW item AS (PARTITION BY item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDI
 RATING_SESSIONS = """WITH marked AS (
   SELECT *, CASE WHEN ts - lag(ts) OVER w < 86400 THEN 0 ELSE 1 END AS begins
   FROM user_ratings WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
-numbered AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k FROM marked)
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY ts) AS k FROM marked)
 SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n, round(avg(rating), 6) AS avg_rating
 FROM numbered GROUP BY user_id, k"""

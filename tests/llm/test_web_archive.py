@@ -22,6 +22,9 @@ def pages(spark):
 
 def test_pages_come_back_whole(spark, pages, scratch):
     path = os.path.join(scratch, "archives")
+    # Made-up text that hardly packs, so that several archives are filled however the rows are dealt.
+    digits = lambda k: "".join(hashlib.sha256(f"{k} {i}".encode()).hexdigest() for i in range(40))
+    pages = pages.unionByName(pages.sparkSession.createDataFrame([(k, f"https://example.org/{k}", digits(k), "unused") for k in range(100, 116)], PAGES))
     web_archive.write(pages.repartition(3), path, DATE, frame_bytes=5_000, archive_bytes=3_000)
     got = {r.page_id: r for r in web_archive.read(spark, path).collect()}
     assert len(got) == pages.count() and len({r.archive for r in got.values()}) > 3
