@@ -138,12 +138,12 @@ def test_fit_effect_and_attach_terms(frames):
     assert all(r.b_g == 0.5 for r in out.collect())
 
 
-def test_splits_are_stored_without_texts(spark, sf0001):
+def test_splits_are_stored_without_titles(spark, sf0001):
     st = RatingStudy.from_tables(spark, sf0001)
-    for stored in (st.holdout, st.tuning):
-        assert stored.columns == ["user_id", "item_id", "rating", "ts", "split", "reason"]
+    stored = {"user_id", "item_id", "rating", "ts", "split", "reason"}
+    assert set(st.holdout.columns) == stored and set(st.tuning.columns) == stored | {"genres"}
     named = st.described(st.test)
-    assert named.columns[-2:] == ["title", "genres"] and named.count() == st.test.count()
+    assert set(named.columns) == stored | {"genres", "title"} and named.count() == st.test.count()
     assert named.join(st.catalogue, ["item_id", "title"]).count() == named.where("title is not null").count() > 0
 
 
