@@ -80,3 +80,14 @@ def test_line_ends_and_tabs_are_not_digits(spark):
     assert [r.line_no for r in parse_rating_lines(spark.createDataFrame(lines, "line_no long, line string")).valid.collect()] == [2]
     lines = [(1, "\t7::A::B"), (2, " 7 ::A::B"), (3, "7\r::A::B")]
     assert [r.line_no for r in parse_catalogue_lines(spark.createDataFrame(lines, "line_no long, line string")).valid.collect()] == [2]
+
+
+def test_ids_of_any_length_are_parsed_without_replacing_text(spark):
+    ids = ["000000000000000000000042", "9223372036854775807", "9223372036854775808", "\t 7\t"]
+    lines = spark.createDataFrame([(k, f"{i}::1::0004.50::{i}") for k, i in enumerate(ids)], "line_no long, line string")
+    parsed = parse_rating_lines(lines)
+    assert {r.line_no: (r.user_id, r.rating, r.ts) for r in parsed.valid.collect()} == {
+        0: (42, 4.5, 42), 1: (2**63 - 1, 4.5, 2**63 - 1), 3: (7, 4.5, 7)
+    }
+    assert [(r.line_no, r.problem) for r in parsed.invalid.collect()] == [(2, "user_id")]
+    assert "regexp_replace" not in parsed.valid._jdf.queryExecution().optimizedPlan().toString()
