@@ -6,6 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from rateflow.operators import splits
 from rateflow.operators.splits import exact_quantiles, holdout_with_repair, stratified_split, tuning_split
 
 
@@ -123,3 +124,14 @@ def test_only_rating_sampled_returns_to_dev(spark):
     # With d = 1 every row is sampled, so none has a seen user or item.
     assert hold.where(F.col("split") == "validation").count() == 0
     assert hold.where(F.col("reason") == "both").count() == len(rows)
+
+
+def test_low_hashes_hold_the_cuts_of_large_strata(spark, monkeypatch):
+    rows = _rows(20_000)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    written = []
+    keep = splits.write_table
+    monkeypatch.setattr(splits, "write_table", lambda part, session, name: written.append((name, keep(part, session, name))) or written[-1][1])
+    got = stratified_split(df, "1:holdout", 10).where("sampled").collect()
+    assert sorted(((r.user_id, r.item_id, r.rating, r.ts), r.stratum) for r in got) == _brute(rows, "1:holdout", 10)
+    assert dict(written)["split_near"].count() < len(rows) / 8
