@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from rateflow.operators import tuning
+from rateflow.operators import joins, tuning
 from rateflow.operators.effects import effect_sums, global_mean, prediction, rmse_summary, shrink
 from rateflow.operators.joins import lookup
 from rateflow.operators.tuning import mark_best, sweep_item_penalty, sweep_shared_penalty
@@ -160,3 +160,25 @@ def test_penalty_searches_store_one_sum_for_each_item(spark, monkeypatch, search
     # At 0: items 0.5 and -1, users 0.25 and -0.5. At 1: items 1/3 and -1/2, users 1/18 and -1/6.
     left = {0.0: [0.25, -0.25, 0.0], 1.0: [1 - 1 / 3 - 1 / 18, -1 + 1 / 2 - 1 / 18, -1 / 3 + 1 / 6]}
     assert got == {lam: pytest.approx((sum(e * e for e in errors) / 3) ** 0.5) for lam, errors in left.items()}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_effects_are_attached_without_sorting_the_ratings(spark, monkeypatch):
+    log = spark.createDataFrame([(u, i, float(1 + (u * i) % 5), 10**9 + u) for u in range(12) for i in range(12)], SCHEMA + ", ts long")
+    catalogue = spark.createDataFrame([(i, f"T{i} (1999)", "Drama") for i in range(12)], "item_id long, title string, genres string")
+    study = RatingStudy(spark, log, catalogue)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the effects' files were large
+    try:
+        effects = [("item", "b_i"), ("user", "b_u")]
+        few = study.attach(study.test, effects)
+        assert "BroadcastHashJoin" in _plan(few) and "SortMergeJoin" not in _plan(few)
+        monkeypatch.setattr(joins, "FEW_ROWS", 1)
+        many = study.attach(study.test, effects)
+        assert "ShuffledHashJoin" in _plan(many) and "SortMergeJoin" not in _plan(many)
+        assert sorted(many.collect()) == sorted(few.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
