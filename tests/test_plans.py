@@ -1,6 +1,6 @@
 """Physical plans: no Python evaluation, column pruning at the scan, partial aggregation."""
 
-from rateflow.plans import exploration, modelling
+from rateflow.plans import exploration, extensions, modelling, recommendation
 
 
 def _plan(df):
@@ -44,3 +44,13 @@ def test_leaderboard_attaches_each_key_once(spark, sf001):
     # Seven terms share four keys (item, user, week, genre): one join per key.
     plan = _plan(modelling.model_leaderboard(spark, sf001))
     assert plan.count("BroadcastHashJoin") + plan.count("SortMergeJoin") == 4
+
+
+def test_backtest_repeats_no_rating(spark, sf0001, monkeypatch):
+    stored = {}
+    keep = extensions.write_table
+    monkeypatch.setattr(extensions, "write_table", lambda df, session, name: stored.setdefault(name, keep(df, session, name)))
+    found = extensions.yearly_backtest(spark, sf0001)
+    users = stored["past_user_effects"]
+    assert users.count() == users.select("user_id").distinct().count() > 0
+    assert sum(r.n for r in found.collect()) + found.orderBy("year").first().n_past == recommendation.study_for(spark, sf0001).ratings.count()
