@@ -54,3 +54,12 @@ def test_backtest_repeats_no_rating(spark, sf0001, monkeypatch):
     users = stored["past_user_effects"]
     assert users.count() == users.select("user_id").distinct().count() > 0
     assert sum(r.n for r in found.collect()) + found.orderBy("year").first().n_past == recommendation.study_for(spark, sf0001).ratings.count()
+
+
+def test_recommendations_shuffle_what_users_have_seen_once(spark, sf0001, monkeypatch):
+    seen = []
+    choose = recommendation.first_unseen
+    monkeypatch.setattr(recommendation, "first_unseen", lambda rows, users, k: seen.append(rows) or choose(rows, users, k))
+    recommendation.recommend_unseen_items(spark, sf0001)
+    plan = seen[0].groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
