@@ -157,7 +157,9 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     spark = docs.sparkSession
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count() == 0:
         groups = write_table(near_duplicates(docs, shingle, max_bits), spark, "groups")
-        return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+        others = groups.where("doc_id <> component_id").select("doc_id")
+        # Texts are shuffled once and never sorted, whatever the number of ids.
+        return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti")
     # No id tells the rows apart, so the texts travel with their fingerprints.
     marked = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
     found = write_table(fingerprints(marked, shingle), spark, "fingerprints")

@@ -91,3 +91,9 @@ def test_no_text_is_lost_where_ids_repeat_or_are_missing(documents):
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", one), ("4", two), ("None", three), ("6", four)])
+
+
+def test_texts_are_not_sorted_to_drop_copies(documents):
+    kept = simhash.keep_one(documents(["one two three four", "one two three four", "something else entirely here"]))
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and kept.count() == 2
