@@ -135,3 +135,19 @@ def test_low_hashes_hold_the_cuts_of_large_strata(spark, monkeypatch):
     got = stratified_split(df, "1:holdout", 10).where("sampled").collect()
     assert sorted(((r.user_id, r.item_id, r.rating, r.ts), r.stratum) for r in got) == _brute(rows, "1:holdout", 10)
     assert dict(written)["split_near"].count() < len(rows) / 8
+
+
+def test_parts_of_a_split_are_read_without_hashing_again(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    for part in (stratified_split(df), holdout_with_repair(df), tuning_split(df)):
+        assert "md5" not in part._jdf.queryExecution().optimizedPlan().toString()
+        assert part.count() == len(_rows())
+
+
+def test_null_and_unseen_keys_are_told(spark):
+    rows = [(1, 1), (1, 1), (2, 1), (None, 1), (1, None), (None, None)]
+    every = spark.createDataFrame(rows, "user_id long, item_id long")
+    found = splits.membership_flags(spark.createDataFrame(rows[1:], every.schema), every).collect()
+    assert sorted((r.user_id or 0, r.item_id or 0, r.user_seen, r.item_seen) for r in found) == [
+        (0, 0, False, False), (0, 1, False, True), (1, 0, True, False), (1, 1, True, True), (2, 1, False, True),
+    ]
