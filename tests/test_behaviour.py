@@ -55,6 +55,14 @@ def test_features_see_only_smaller_times(spark, ratings):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_features_before_each_rating_are_derived_once(spark, ratings, scratch):
+    spark.createDataFrame(ratings, RATINGS).write.parquet(f"{scratch}/user_ratings.parquet")
+    features = behaviour.rating_time_features(spark, scratch)
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 4  # for items and for users: within a stretch, and over the totals
+    assert features.count() == len(ratings)
+
+
 def plain_sessions(rows, gap):
     out, users = [], defaultdict(list)
     for user, _, rating, ts in rows:
